@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c: str | Column) -> Column:
@@ -24,7 +26,7 @@ def epoch_ms_to_timestamp(ts: str | Column) -> Column:
     milliseconds are dropped without integer-division rounding or floating point.
     """
     ms = _col(ts)
-    return F.timestamp_add("MILLISECOND", ms - F.pmod(ms, F.lit(1000)), _EPOCH)
+    return F.timestamp_add("MILLISECOND", ms - F.pmod(ms, F.lit(1000)), _epoch())
 
 
 def extract_hour(t: str | Column) -> Column:

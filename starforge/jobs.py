@@ -298,10 +298,9 @@ def layout_by_key(spark: SparkSession, source_dir: str) -> DataFrame:
 def layout_replicated(spark: SparkSession, source_dir: str) -> DataFrame:
     """songplays joined to the broadcast artists dimension on artist_id."""
     wh = refreshed_warehouse(spark, source_dir)
-    artists = wh.replicated("artists")
-    return wh.table("songplays").join(artists, "artist_id").select(
-        "songplay_id", "artist_id", "name", "location"
-    )
+    artists = wh.replicated("artists").select("artist_id", "name", "location")
+    return wh.table("songplays").select("songplay_id", "artist_id").join(artists, "artist_id") \
+        .select("songplay_id", "artist_id", "name", "location")
 
 
 def layout_sorted(spark: SparkSession, source_dir: str) -> DataFrame:

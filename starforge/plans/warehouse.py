@@ -102,6 +102,14 @@ class Warehouse:
 
     # ---- reads and writes ----------------------------------------------------------------------
 
+    def using(self, spark: SparkSession) -> Warehouse:
+        """The same warehouse seen through another session (e.g. a streaming batch's)."""
+        return Warehouse(spark, self.location, self.database, self.buckets)
+
+    def refresh(self, name: str) -> None:
+        """Drop this session's cached file listing of ``name`` (after another session wrote it)."""
+        self.spark.catalog.refreshTable(self.qualified(name))
+
     def table(self, name: str) -> DataFrame:
         """Read a table by name, columns in declared order (partitioning moves ``year`` last)."""
         return self.spark.table(self.qualified(name)).select(*SPECS[name].columns)
@@ -155,6 +163,8 @@ class Warehouse:
 
     def next_songplay_id(self) -> int:
         """The seed for appended plays: one above the largest id already stored, else 0."""
+        if not self.exists("songplays"):
+            return 0
         top = self.table("songplays").agg(F.max("songplay_id")).first()[0]
         return 0 if top is None else int(top) + 1
 

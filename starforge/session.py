@@ -42,6 +42,8 @@ def spread(df: DataFrame) -> DataFrame:
     single file or row group would otherwise be parsed by one task. The round-robin shuffle only
     happens when the scan is narrower than the cluster.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)

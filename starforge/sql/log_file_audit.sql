@@ -1,12 +1,17 @@
 -- log_file_audit: reference result over the delivery tables.
-SELECT l.file_path,
+SELECT file_path,
     CAST(count(*) AS BIGINT) AS n_lines,
-    CAST(count(*) FILTER (WHERE l.t = '') AS BIGINT) AS n_blank,
-    CAST(count(*) FILTER (WHERE l.t <> '') AS BIGINT) AS n_events,
-    min(CASE WHEN l.t <> '' THEN CAST(NULLIF(json_extract_string(l.t, '$.ts'), '') AS BIGINT) END) AS min_ts,
-    max(CASE WHEN l.t <> '' THEN CAST(NULLIF(json_extract_string(l.t, '$.ts'), '') AS BIGINT) END) AS max_ts,
-    CAST(count(*) FILTER (WHERE l.t <> '' AND CAST(make_timestamp(CAST(NULLIF(json_extract_string(l.t, '$.ts'), '') AS BIGINT) // 1000 * 1000000) AS DATE)
-        < make_date(CAST(regexp_extract(l.file_path, '(\d{4})/(\d{2})/(\d{2})/', 1) AS INTEGER),
-                    CAST(regexp_extract(l.file_path, '(\d{4})/(\d{2})/(\d{2})/', 2) AS INTEGER),
-                    CAST(regexp_extract(l.file_path, '(\d{4})/(\d{2})/(\d{2})/', 3) AS INTEGER))) AS BIGINT) AS late_events
-FROM log_text l GROUP BY l.file_path
+    CAST(count(*) FILTER (WHERE t = '') AS BIGINT) AS n_blank,
+    CAST(count(*) FILTER (WHERE t <> '') AS BIGINT) AS n_events,
+    min(ts) AS min_ts,
+    max(ts) AS max_ts,
+    CAST(count(*) FILTER (WHERE CAST(make_timestamp((ts // 1000) * 1000000) AS DATE) < folder_day) AS BIGINT) AS late_events
+FROM (
+    SELECT file_path, t,
+        CASE WHEN t <> '' THEN CAST(NULLIF(json_extract_string(CASE WHEN t <> '' THEN t ELSE '{}' END, '$.ts'), '') AS BIGINT) END AS ts,
+        make_date(CAST(regexp_extract(file_path, '(\d{4})/(\d{2})/(\d{2})/', 1) AS INTEGER),
+                  CAST(regexp_extract(file_path, '(\d{4})/(\d{2})/(\d{2})/', 2) AS INTEGER),
+                  CAST(regexp_extract(file_path, '(\d{4})/(\d{2})/(\d{2})/', 3) AS INTEGER)) AS folder_day
+    FROM log_text
+)
+GROUP BY file_path
