@@ -71,7 +71,7 @@ class Warehouse:
         )
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     def create_table(self, name: str, if_not_exists: bool | None = None) -> None:
         """Create an empty typed table with its layout; staging uses IF NOT EXISTS, the star not."""

@@ -70,7 +70,7 @@ def read_log_files(spark: SparkSession, root: str) -> DataFrame:
 def read_song_files(spark: SparkSession, root: str) -> DataFrame:
     """One row per catalogue file under ``root``: its path and whole content."""
     return (
-        spark.read.option("recursiveFileLookup", "true").option("wholetext", "true").text(root)
+        spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
         .select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("body"))
     )
 
