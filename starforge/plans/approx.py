@@ -1,7 +1,10 @@
 """Approximate reports with stated error bounds, built on Spark's mergeable sketches.
 
-* distinct listeners per day: HyperLogLog++ (``approx_count_distinct``), relative standard
-  deviation 1%, so the 5% bound is five standard deviations;
+* distinct listeners per day: HyperLogLog++ (``approx_count_distinct``) at relative standard
+  deviation 0.25% (2^18 registers, about 210 KB per day group). Spark's sketch has no sparse mode,
+  so small days are where it errs: two users sharing a register count once, and on a day with a
+  dozen users that alone is 8%. At this precision such a collision has odds of about k^2/2^19
+  for k users; large days are many standard deviations inside the 5% bound;
 * length quantiles per level: Greenwald-Khanna style summaries (``percentile_approx``) with rank
   error 1/accuracy; each group's summary has bounded size however many rows the group holds;
 * heavy songs: per-song counts are combined map-side before the shuffle, so the work is bounded by
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.timeparts import epoch_ms_to_timestamp
 
-DISTINCT_RSD = 0.01
+DISTINCT_RSD = 0.0025
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.5, 0.9, 0.99)
 HEAVY_SHARE = 0.01
