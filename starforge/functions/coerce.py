@@ -33,14 +33,32 @@ def _fail(what: str, text: Column) -> Column:
 
 
 def _exact_decimal(text: Column, what: str) -> Column:
-    wide = text.try_cast(_WIDE)
-    return F.when(wide.isNotNull(), wide).otherwise(_fail(what, text))
+    return F.coalesce(text.try_cast(_WIDE), _fail(what, text))
 
 
 def _truncate(d: Column) -> Column:
     return F.when(d >= 0, F.floor(d)).otherwise(F.ceil(d))
 
 
+def widen(text: Column, dtype: T.DataType, what: str = "value") -> Column:
+    """First step of ``coerce_text``: whole-number decimals stay at DECIMAL(38,18) here.
+
+    Loads project ``widen`` and ``finish`` in separate steps so each JSON value is converted
+    once; Catalyst keeps such projections apart rather than repeat a costly expression.
+    """
+    if isinstance(dtype, T.DecimalType) and dtype.scale == 0:
+        t = F.nullif(text, F.lit(""))
+        return F.when(t.isNull(), F.lit(None).cast(_WIDE)).otherwise(_exact_decimal(t, what))
+    return coerce_text(text, dtype, what)
+
+
+def finish(value: Column, dtype: T.DataType) -> Column:
+    """Second step of ``coerce_text``: truncate widened decimals toward zero."""
+    if isinstance(dtype, T.DecimalType) and dtype.scale == 0:
+        return _truncate(value).cast(dtype)
+    return value
+
+
 def coerce_text(text: Column, dtype: T.DataType, what: str = "value") -> Column:
     """Convert JSON text to ``dtype`` under the rules above."""
     if isinstance(dtype, T.StringType):

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starforge.functions.coerce import coerce_text, json_text
+from starforge.functions.coerce import finish, json_text, widen
 from starforge.session import spread
 from starforge.sources.delivery import read_jsonpaths
 from starforge.tables import STAGING_EVENTS, STAGING_SONGS
@@ -50,11 +50,19 @@ def parse_objects(rows: DataFrame, text_col: str = "_text", label: Column | None
     return checked.withColumn("_v", F.parse_json(F.col(text_col)))
 
 
-def _typed_fields(schema: T.StructType, paths: list[str]) -> list[Column]:
-    return [
-        coerce_text(json_text(F.col("_v"), path), f.dataType, f"{f.name} at {path}").alias(f.name)
-        for f, path in zip(schema.fields, paths)
-    ]
+def _typed(parsed: DataFrame, fields: list[tuple[str, str, T.DataType]], keep: list[str] = ()) -> DataFrame:
+    """Extract (name, path, type) fields from ``_v`` in three projections: text, converted, final.
+
+    Each step reads the previous one's columns, so a value is extracted and converted once
+    instead of once per reference inside the conversion expression.
+    """
+    texts = parsed.select(*keep, *[json_text(F.col("_v"), p).alias(n) for n, p, _ in fields])
+    wide = texts.select(*keep, *[widen(F.col(n), t, f"{n} at {p}").alias(n) for n, p, t in fields])
+    return wide.select(*keep, *[finish(F.col(n), t).alias(n) for n, _, t in fields])
+
+
+def _typed_fields(parsed: DataFrame, schema: T.StructType, paths: list[str]) -> DataFrame:
+    return _typed(parsed, [(f.name, p, f.dataType) for f, p in zip(schema.fields, paths)])
 
 
 def load_json_paths(
@@ -73,7 +81,7 @@ def load_json_paths(
         raise ValueError(f"{len(paths)} JSONPaths for {len(schema.fields)} staging columns")
     lines = nonblank_lines(spread(log_lines.select("file_path", "line")))
     parsed = parse_objects(lines, label=F.col("file_path"))
-    return parsed.select(*_typed_fields(schema, paths))
+    return _typed_fields(parsed, schema, paths)
 
 
 def load_json_auto(song_docs: DataFrame, schema: T.StructType = STAGING_SONGS) -> DataFrame:
@@ -81,7 +89,7 @@ def load_json_auto(song_docs: DataFrame, schema: T.StructType = STAGING_SONGS) -
     docs = nonblank_lines(spread(song_docs.select("file_path", "body")), "body")
     parsed = parse_objects(docs, label=F.col("file_path"))
     paths = [f"$['{f.name}']" for f in schema.fields]
-    return parsed.select(*_typed_fields(schema, paths))
+    return _typed_fields(parsed, schema, paths)
 
 
 # Numeric event fields shown by ``coerce_numeric_fields``: output column, JSON key, type.
@@ -100,11 +108,5 @@ def coerce_numeric_fields(log_lines: DataFrame) -> DataFrame:
     """Per non-blank log line: its identity and the numeric fields converted to staging types."""
     lines = nonblank_lines(spread(log_lines.select("file_path", "line_no", "line")))
     parsed = parse_objects(lines, label=F.col("file_path"))
-    return parsed.select(
-        "file_path",
-        "line_no",
-        *[
-            coerce_text(json_text(F.col("_v"), f"$['{key}']"), dtype, key).alias(name)
-            for name, key, dtype in NUMERIC_EVENT_FIELDS
-        ],
-    )
+    fields = [(name, f"$['{key}']", dtype) for name, key, dtype in NUMERIC_EVENT_FIELDS]
+    return _typed(parsed, fields, keep=["file_path", "line_no"])
