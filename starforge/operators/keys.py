@@ -11,8 +11,9 @@ task and without depending on how the input is split:
    a table with one row per partition, so broadcasting it is bounded by the partition count, not
    by the data; the running sum over it runs on one task and is cheap.
 
-Both the numbering and the counts read the same range shuffle, which Spark computes once and
-reuses. Ids are the same on every run and after any task retry.
+The numbered rows are checkpointed (reliably, to ``spark.checkpoint.dir``) before the counts are
+taken, so the upstream plan (scan, join, de-duplication, range shuffle) runs once and both the
+counts and the final ids read the same stored rows; a lost executor cannot renumber anything.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starforge.session import shared_dir
+
 # monotonically_increasing_id puts the partition index in the upper 31 bits.
 _POSITION_BITS = 33
 
@@ -39,11 +42,12 @@ def surrogate_key(
     order = [F.col(c).asc_nulls_first() for c in cols]
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     mid = F.monotonically_increasing_id()
+    shared_dir(df.sparkSession)
     tagged = ranged.select(
         *cols,
         F.shiftright(mid, _POSITION_BITS).alias("_part"),
         mid.bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)).alias("_pos"),
-    )
+    ).checkpoint(eager=True)
     counts = tagged.groupBy("_part").agg((F.max("_pos") + 1).alias("_rows"))
     offsets = counts.select(
         "_part",
