@@ -114,15 +114,24 @@ class Warehouse:
         """Read a table by name, columns in declared order (partitioning moves ``year`` last)."""
         return self.spark.table(self.qualified(name)).select(*SPECS[name].columns)
 
+    def stored_bytes(self, name: str) -> int:
+        """Size of a table's files, from catalog statistics computed without scanning rows."""
+        self.spark.sql(f"ANALYZE TABLE {self.qualified(name)} COMPUTE STATISTICS NOSCAN")
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}") \
+            .where(F.col("col_name") == "Statistics").collect()
+        match = re.match(r"\s*(\d+) bytes", rows[0]["data_type"]) if rows else None
+        return int(match.group(1)) if match else BROADCAST_LIMIT + 1
+
     def replicated(self, name: str) -> DataFrame:
         """A dimension to join against: broadcast whole when its stored size is under the limit.
 
-        The size comes from the plan's statistics (file sizes of the scan), so the decision is
-        made before any data moves; above the limit the planner's own strategy applies.
+        The size is read from file statistics before any data moves; above the limit (or for a
+        table not marked replicated) the planner's own strategy applies.
         """
         df = self.table(name)
-        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        return F.broadcast(df) if SPECS[name].replicated and int(str(size)) <= BROADCAST_LIMIT else df
+        if SPECS[name].replicated and self.stored_bytes(name) <= BROADCAST_LIMIT:
+            return F.broadcast(df)
+        return df
 
     def _laid_out(self, spec: TableSpec, df: DataFrame) -> DataFrame:
         if spec.bucket_by:
