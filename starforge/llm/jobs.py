@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from starforge.llm import packing, token_files, toxicity, url_filter, warc
+from starforge.llm import decontaminate, jaccard_join, neighbours, packing, token_files, toxicity, url_filter, warc
 from starforge.session import fresh_dir
 
 #: Rules of the url filter job: what is judged, and how.
@@ -53,6 +53,26 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def find_benchmark_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Report how much of each document is benchmark text, and of which items."""
+    found = decontaminate.contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        decontaminate.contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"),
+    )
+
+
+def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents that share 85 percent of their four-word shingles."""
+    return jaccard_join.similar_groups(table(spark, folder, "documents"), width=4, percent=85)
+
+
+def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the ten nearest vectors of every hundredth embedding."""
+    vectors = table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"))
+
+
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of 1024 tokens and report where each piece lies."""
     packed = packing.pack(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))

@@ -37,7 +37,7 @@ def features(text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return (np.concatenate(found) & np.uint64(FEATURES - 1)).astype(np.int64), np.concatenate(owner)
 
 
-def fit_ftrl(rows: list[np.ndarray], labels: np.ndarray, epochs: int = 3, alpha: float = 0.1, beta: float = 1.0, l1: float = 2.0, l2: float = 1.0) -> tuple[np.ndarray, float]:
+def fit_ftrl(rows: list[np.ndarray], labels: np.ndarray, epochs: int = 3, alpha: float = 1.0, beta: float = 1.0, l1: float = 10.0, l2: float = 1.0) -> tuple[np.ndarray, float]:
     """(weights, bias) after ``epochs`` passes over documents given by their distinct features."""
     z, n = np.zeros(FEATURES + 1), np.zeros(FEATURES + 1)
 
