@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from starforge.llm import decontaminate, jaccard_join, neighbours, packing, token_files, toxicity, url_filter, warc
+from starforge.llm import decontaminate, jaccard_join, neighbours, packing, repeated_text, token_files, toxicity, url_filter, warc
 from starforge.session import fresh_dir
 
 #: Rules of the url filter job: what is judged, and how.
@@ -67,6 +67,13 @@ def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return jaccard_join.similar_groups(table(spark, folder, "documents"), width=4, percent=85)
 
 
+def cut_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove every 200-byte string that occurs more than once and report what is left."""
+    cut = repeated_text.remove_repeated(table(spark, folder, "documents").select("doc_id", "text"))
+    removed = F.col("n_bytes") - F.length("kept")
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Find the ten nearest vectors of every hundredth embedding."""
     vectors = table(spark, folder, "embeddings")
