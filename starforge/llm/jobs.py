@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from starforge.llm import decontaminate, jaccard_join, neighbours, packing, repeated_text, token_files, toxicity, url_filter, warc
+from starforge.llm import decontaminate, jaccard_join, masked_lm, neighbours, packing, repeated_text, token_files, toxicity, url_filter, warc
 from starforge.session import fresh_dir
 
 #: Rules of the url filter job: what is judged, and how.
@@ -74,6 +74,12 @@ def cut_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def score_fluency(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document by how well a masked language model of all documents predicts it."""
+    docs = table(spark, folder, "documents")
+    return masked_lm.score(docs, masked_lm.train(docs))
+
+
 def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Find the ten nearest vectors of every hundredth embedding."""
     vectors = table(spark, folder, "embeddings")

@@ -158,3 +158,9 @@ def remove_repeated(docs: DataFrame, length: int = 200, key: str = "doc_id", tex
     kept = F.array_join(F.transform(gaps, lambda g: F.substring(data, g["begin"] + 1, g["end"] - g["begin"]).cast("string")), "").cast("binary")
     none = F.array().cast("array<struct<begin: int, end: int>>")
     return rows.select(*docs.drop(*added).columns, F.length(data).cast("long").alias("n_bytes"), F.coalesce("spans", none).alias("spans"), F.when(F.col("spans").isNull(), data).otherwise(kept).alias("kept"))
+
+
+def whole_characters(kept: Column) -> Column:
+    """Bytes as text, without the parts of characters that a cut may have left behind."""
+    text = kept.cast("string")
+    return F.when(F.is_valid_utf8(text), text).otherwise(F.regexp_replace(F.make_valid_utf8(text), "�", ""))

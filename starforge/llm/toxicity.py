@@ -115,3 +115,9 @@ def score(docs: DataFrame, model: tuple[np.ndarray, float], key: str = "doc_id",
 
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     return source.mapInArrow(run, f"key {source.schema['key'].dataType.simpleString()}, score double").withColumnRenamed("key", key)
+
+
+def filter_toxic(docs: DataFrame, model: tuple[np.ndarray, float], most: float = 0.5, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose score is below ``most``, with all their columns."""
+    bad = score(docs, model, key, text).where(F.col("score") >= most).select(key)
+    return docs.join(bad, key, "left_anti").select(docs.columns)
