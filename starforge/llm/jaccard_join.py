@@ -2,8 +2,8 @@
 
 Two sets can only be similar enough if they share one of their rarest shingles, so the documents that
 share one form a tile of possible links. Within a tile, documents are ordered by size and compared
-only inside their size band; a hashed bitmap of each set then bounds the overlap from above, and the
-sorted shingles of the pairs that are left are intersected exactly. Pairs that are linked already,
+only inside their size band. Hashed bitmaps of the sets bound the overlap from above; only documents
+that may have a partner bring their texts, and their sorted shingles are intersected exactly. Pairs that are linked already,
 directly or through others, are passed over. Tiles of most documents settle by their first few rare
 shingles; the remaining shingles are then tried only where a tile still holds separate groups.
 """
@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from starforge.llm import textarrays
-from starforge.llm.stages import broadcast_if_small, components, stored
+from starforge.llm.stages import broadcast_if_small, by_tile, components, stored
+from starforge.llm.tokens import binary_column
 
 #: Buckets that count shingles over all documents, bits of a set's bitmap, and documents in a tile.
 BUCKETS, BITS, TILE = 1 << 20, 1024, 512
@@ -76,7 +77,7 @@ def _rarity(profile: DataFrame) -> np.ndarray:
 
 
 def _rare_shingles(width: int, percent: int, rarity):
-    """(print, key, shingles): of each document as many of its rarest shingles as a similar one cannot avoid."""
+    """(key, size, bits, shingles): each set's size, bitmap and as many of its rarest shingles as no similar set can avoid."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         level = rarity.value
@@ -84,6 +85,7 @@ def _rare_shingles(width: int, percent: int, rarity):
             for rows, data, offsets in textarrays.byte_slices(batch.column(1)):
                 found, cuts = shingle_sets(data, offsets, width)
                 sizes = np.diff(cuts)
+                maps = binary_column(bitmaps(found, sizes).ravel(), np.full(len(sizes), BITS // 64))
                 owner = np.repeat(np.arange(len(sizes)), sizes)
                 rare = level[(found & np.uint64(BUCKETS - 1)).astype(np.int64)]
                 common = np.flatnonzero(np.bincount(owner, rare, len(sizes)))
@@ -93,32 +95,46 @@ def _rare_shingles(width: int, percent: int, rarity):
                 need = np.where(sizes > 0, sizes - -(-percent * sizes // 100) + 1, 0)
                 keep = np.arange(len(found)) - cuts[owner] < need[owner]
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(need))), pa.int32()), pa.array(found[keep].view(np.int64)))
-                yield pa.record_batch([batch.column(0).slice(rows.start, len(sizes)), lists], ["key", "shingles"])
+                yield pa.record_batch([batch.column(0).slice(rows.start, len(sizes)), pa.array(sizes), maps, lists], ["key", "size", "bits", "shingles"])
 
     return run
 
 
-def link_tile(sets: list[np.ndarray], groups: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links (i, j) that join the ``groups`` of all sets that are similar enough, and no more.
+def bitmaps(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """One row of ``BITS`` bits, as 64-bit values, for each of the sets that lie one after the other."""
+    bits = np.zeros((len(sizes), BITS), bool)
+    bits[np.repeat(np.arange(len(sizes)), sizes), (shingles >> np.uint64(40)).astype(np.int64) & (BITS - 1)] = True
+    return np.packbits(bits, axis=1).view(np.uint64)
 
-    ``groups`` numbers what is linked already; it is updated. Two sets are linked if a hundred times
-    their intersection is at least ``percent`` times their union.
+
+def partners(sizes: np.ndarray, maps: np.ndarray, groups: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each set those not smaller, in its size band and of other groups, that it may be similar to.
+
+    Every bit in which two bitmaps differ stands for a shingle that only one set has, which bounds
+    the overlap from above. ``groups`` may change between the steps.
     """
-    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
     order = np.argsort(sizes, kind="stable")
-    flat = np.concatenate([sets[i] for i in order]) if len(sets) else np.zeros(0, np.uint64)
-    bits = np.zeros((len(sets), BITS), bool)
-    bits[np.repeat(np.arange(len(sets)), sizes[order]), (flat >> np.uint64(40)).astype(np.int64) & (BITS - 1)] = True
-    maps = np.packbits(bits, axis=1).view(np.uint64)
-    ranked, links = sizes[order], []
+    ranked, ordered = sizes[order], maps[order]
     last = np.searchsorted(ranked, ranked * 100 // percent, side="right")
-    for a in range(len(sets)):
-        i, band = order[a], slice(a + 1, int(last[a]))
+    for a, i in enumerate(order.tolist()):
+        band = slice(a + 1, int(last[a]))
         others = order[band]
         both = ranked[a] + ranked[band]
-        apart = np.bitwise_count(maps[band] ^ maps[a]).sum(1, dtype=np.int64)
-        possible = (groups[others] != groups[i]) & ((both - apart) * (100 + percent) >= 2 * percent * both)
-        for j in others[possible].tolist():
+        apart = np.bitwise_count(ordered[band] ^ ordered[a]).sum(1, dtype=np.int64)
+        yield i, others[(groups[others] != groups[i]) & ((both - apart) * (100 + percent) >= 2 * percent * both)]
+
+
+def link_tile(sets: list[np.ndarray], groups: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links (i, j) that join the ``groups`` of all sets that are similar enough, and no more.
+
+    ``groups`` numbers what is linked already; it is updated. Two sets are linked if a hundred times
+    their intersection is at least ``percent`` times their union.
+    """
+    if not sets:
+        return []
+    sizes, links = np.fromiter(map(len, sets), np.int64, len(sets)), []
+    for i, others in partners(sizes, bitmaps(np.concatenate(sets), sizes), groups, percent):
+        for j in others.tolist():
             if groups[i] != groups[j]:
                 shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
                 if 100 * shared >= percent * (sizes[i] + sizes[j] - shared):
@@ -127,36 +143,36 @@ def link_tile(sets: list[np.ndarray], groups: np.ndarray, percent: int) -> list[
     return links
 
 
+def _numbered(groups: pa.ChunkedArray) -> np.ndarray:
+    return np.unique(groups.to_numpy(), return_inverse=True)[1]
+
+
+def _screen(percent: int):
+    """Of each tile, keep the documents that may be similar to one of another group."""
+
+    def tile(table: pa.Table) -> pa.RecordBatch:
+        maps = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint64).reshape(-1, BITS // 64)
+        keep = np.zeros(len(table), bool)
+        for i, others in partners(table["size"].to_numpy(), maps, _numbered(table["group"]), percent):
+            keep[others] = True
+            keep[i] |= len(others) > 0
+        return table.select(["tile", "print"]).filter(pa.array(keep)).combine_chunks()
+
+    return lambda batches: (batch for rows in by_tile(batches) for batch in tile(rows).to_batches())
+
+
 def _links(width: int, percent: int):
-    """Link the documents of each tile; rows arrive sorted by tile."""
+    """Link the documents of each tile by their texts."""
 
-    def tile(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
-        table = pa.Table.from_batches(rows)
-        prints, groups = table["print"].to_numpy(), np.unique(table["group"].to_numpy(), return_inverse=True)[1]
-        sets: list[np.ndarray] = []
+    def tile(table: pa.Table) -> pa.RecordBatch:
+        prints, sets = table["print"].to_numpy(), []
         for _, data, offsets in textarrays.byte_slices(table["text"]):
             found, cuts = shingle_sets(data, offsets, width)
             sets += [found[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-        links = np.array(link_tile(sets, groups, percent), np.int64).reshape(-1, 2)
+        links = np.array(link_tile(sets, _numbered(table["group"]), percent), np.int64).reshape(-1, 2)
         return pa.record_batch([pa.array(prints[links[:, 0]]), pa.array(prints[links[:, 1]])], ["a", "b"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, now = [], None
-        for batch in batches:
-            tiles = batch.column(0).to_numpy()
-            cuts = np.concatenate(([0], np.flatnonzero(tiles[1:] != tiles[:-1]) + 1, [len(tiles)]))
-            for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
-                if a == b:
-                    continue
-                if held and tiles[a] != now:
-                    yield tile(held)
-                    held = []
-                now = tiles[a]
-                held.append(batch.slice(a, b - a))
-        if held:
-            yield tile(held)
-
-    return run
+    return lambda batches: map(tile, by_tile(batches))
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -177,22 +193,26 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: str
     first = sets.where("size > 0").groupBy("print").agg(F.min("key").alias("key"))
 
     rarity = session.sparkContext.broadcast(_rarity(profile))
-    rare = source.mapInArrow(_rare_shingles(width, percent, rarity), f"key {kind}, shingles array<long>").where("size(shingles) > 0")
-    rare = stored(rare.join(first, "key").dropDuplicates(["print"]), "rare-shingles")
+    rare = source.mapInArrow(_rare_shingles(width, percent, rarity), f"key {kind}, size long, bits binary, shingles array<long>").where("size(shingles) > 0")
+    rare = stored(rare.join(first, ["key"]).dropDuplicates(["print"]), "rare-shingles")
 
     links = session.createDataFrame([], "a long, b long")
     for most in (FIRST_ROUND, 1 << 30):
         groups = components(links).select(F.col("node").alias("print"), F.col("component").alias("group"))
-        members = rare.join(groups, "print", "left").select("print", "key", F.coalesce("group", "print").alias("group"), F.explode(F.slice("shingles", 1, most)).alias("tile"))
+        known = rare.join(groups, "print", "left").withColumn("group", F.coalesce("group", "print"))
+        members = known.select("print", "group", F.explode(F.slice("shingles", 1, most)).alias("tile"))
         tiles = members.groupBy("tile").agg(F.count("*").alias("n"), F.sum(F.xxhash64("print").cast("decimal(20,0)")).alias("who"), F.min("group").alias("low"), F.max("group").alias("high"))
         tiles = stored(tiles.where("low != high").groupBy("n", "who").agg(F.min("tile").alias("tile")).select("tile", "n"), "tiles")
         # A tile above the limit is cut into blocks, and each pair of blocks forms a tile of its own.
         blocks = F.ceil(F.col("n") / TILE)
         own = F.pmod(F.xxhash64("print", F.lit(5)), blocks)
         pairs = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: F.xxhash64("tile", F.least(own, other), F.greatest(own, other)))
-        placed = members.join(broadcast_if_small(tiles, 24), "tile").withColumn("tiles", F.when(blocks > 1, pairs).otherwise(F.array("tile")))
-        placed = stored(placed.groupBy("key", "print", "group").agg(F.flatten(F.collect_list("tiles")).alias("tiles")), "tile-members")
-        texts = source.join(broadcast_if_small(placed, 200), "key").select(F.explode("tiles").alias("tile"), "print", "group", "text")
+        placed = members.join(broadcast_if_small(tiles, 24), "tile").select("print", F.explode(F.when(blocks > 1, pairs).otherwise(F.array("tile"))).alias("tile"))
+        bits = placed.join(known.select("print", "group", "size", "bits"), "print").select("tile", "print", "group", "size", "bits")
+        possible = bits.repartition("tile").sortWithinPartitions("tile").mapInArrow(_screen(percent), "tile long, print long")
+        asked = possible.groupBy("print").agg(F.collect_list("tile").alias("tiles"))
+        asked = stored(asked.join(known.select("print", "key", "group"), "print"), "possible-links")
+        texts = source.join(broadcast_if_small(asked, 200), "key").select(F.explode("tiles").alias("tile"), "print", "group", "text")
         found = texts.repartition("tile").sortWithinPartitions("tile").mapInArrow(_links(width, percent), "a long, b long")
         links = stored(links.union(found), "links")
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from starforge.llm import textarrays
-from starforge.llm.stages import broadcast_if_small, stored
+from starforge.llm.stages import broadcast_if_small, by_tile, stored
 from starforge.llm.suffixes import repeated_starts
 
 #: Bytes of an anchor, fragments of one anchor that meet at once, and bytes searched together.
@@ -71,34 +71,17 @@ def _find(length: int):
 def _expand(length: int):
     """Find the repeated strings in fragments that arrive sorted by tile."""
 
-    def search(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(held)
-        for rows, text, offsets in textarrays.byte_slices(table["text"], 1 << 62):
-            starts = repeated_starts(text, offsets, length)
-            edge = np.flatnonzero(np.diff(np.concatenate(([False], starts, [False])).astype(np.int8)))
-            begin, end = edge[::2], edge[1::2] - 1 + length
-            owner = np.searchsorted(offsets, begin, side="right") - 1
-            # Runs of starts never leave a fragment: its last bytes start no whole string.
-            yield pa.record_batch([table["content"].combine_chunks().take(pa.array(owner)), pa.array((begin - offsets[owner]).astype(np.int32)), pa.array((end - offsets[owner]).astype(np.int32))], ["content", "begin", "end"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size, now = [], 0, None
-        for batch in batches:
-            tiles = batch.column(0).to_numpy()
-            cuts = np.concatenate(([0], np.flatnonzero(tiles[1:] != tiles[:-1]) + 1, [len(tiles)]))
-            lengths = np.concatenate(([0], np.cumsum(batch.column(2).to_numpy())))
-            for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
-                if a < b:
-                    if size >= TOGETHER and tiles[a] != now:
-                        yield from search(held)
-                        held, size = [], 0
-                    now = tiles[a]
-                    held.append(batch.slice(a, b - a))
-                    size += int(lengths[b] - lengths[a])
-        if held:
-            yield from search(held)
-
-    return run
+    def search(table: pa.Table) -> pa.RecordBatch:
+        _, text, offsets = next(textarrays.byte_slices(table["text"], 1 << 62))
+        starts = repeated_starts(text, offsets, length)
+        edge = np.flatnonzero(np.diff(np.concatenate(([False], starts, [False])).astype(np.int8)))
+        # Runs of starts never leave a fragment: its last bytes start no whole string.
+        begin, end = edge[::2], edge[1::2] - 1 + length
+        owner = np.searchsorted(offsets, begin, side="right") - 1
+        content = table["content"].combine_chunks().take(pa.array(owner))
+        return pa.record_batch([content, pa.array((begin - offsets[owner]).astype(np.int32)), pa.array((end - offsets[owner]).astype(np.int32))], ["content", "begin", "end"])
+
+    return lambda batches: map(search, by_tile(batches, TOGETHER))
 
 
 def _row(key: str, text: str) -> Column:

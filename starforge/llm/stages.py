@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from starforge.session import fresh_dir, shared_dir
@@ -29,6 +33,28 @@ def broadcast_if_small(df: DataFrame, row_bytes: int) -> DataFrame:
     return F.broadcast(df) if df.limit(most + 1).count() <= most else df
 
 
+def by_tile(batches: Iterator[pa.RecordBatch], together: int = 0, size: str = "size") -> Iterator[pa.Table]:
+    """The rows of each tile; they arrive sorted by their first column, the tile.
+
+    With ``together``, tiles are joined until their rows' ``size`` adds up to that much.
+    """
+    held: list[pa.RecordBatch] = []
+    total, now = 0, None
+    for batch in batches:
+        tiles = batch.column(0).to_numpy()
+        cuts = np.flatnonzero(np.concatenate(([True], tiles[1:] != tiles[:-1], [True]))) if len(tiles) else np.zeros(1, int)
+        sizes = np.concatenate(([0], np.cumsum(batch[size].to_numpy()))) if together else None
+        for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
+            if held and tiles[a] != now and total >= together:
+                yield pa.Table.from_batches(held)
+                held, total = [], 0
+            now = tiles[a]
+            held.append(batch.slice(a, b - a))
+            total += int(sizes[b] - sizes[a]) if together else 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (a, b); component is its smallest node.
 
