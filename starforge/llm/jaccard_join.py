@@ -20,7 +20,7 @@ from starforge.llm import textarrays
 from starforge.llm.stages import broadcast_if_small, by_tile, components, stored
 from starforge.llm.tokens import binary_column
 
-#: Buckets that count shingles over all documents, bits of a set's bitmap, and documents in a tile.
+#: Buckets that count shingles over all documents, fewest bits of a set's bitmap, and documents in a tile.
 BUCKETS, BITS, TILE = 1 << 20, 1024, 512
 #: Rarest shingles that the first round tries.
 FIRST_ROUND = 3
@@ -85,7 +85,7 @@ def _rare_shingles(width: int, percent: int, rarity):
             for rows, data, offsets in textarrays.byte_slices(batch.column(1)):
                 found, cuts = shingle_sets(data, offsets, width)
                 sizes = np.diff(cuts)
-                maps = binary_column(bitmaps(found, sizes).ravel(), np.full(len(sizes), BITS // 64))
+                maps = binary_column(bitmaps(found, sizes), map_sizes(sizes))
                 owner = np.repeat(np.arange(len(sizes)), sizes)
                 rare = level[(found & np.uint64(BUCKETS - 1)).astype(np.int64)]
                 common = np.flatnonzero(np.bincount(owner, rare, len(sizes)))
@@ -100,28 +100,45 @@ def _rare_shingles(width: int, percent: int, rarity):
     return run
 
 
+def map_sizes(sizes: np.ndarray) -> np.ndarray:
+    """64-bit values in the bitmaps of sets: two bits or more for a shingle, by powers of two."""
+    steps = np.ceil(np.log2(np.maximum(sizes * 2 / BITS, 1))).astype(np.int64)
+    return (BITS // 64) << steps
+
+
 def bitmaps(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """One row of ``BITS`` bits, as 64-bit values, for each of the sets that lie one after the other."""
-    bits = np.zeros((len(sizes), BITS), bool)
-    bits[np.repeat(np.arange(len(sizes)), sizes), (shingles >> np.uint64(40)).astype(np.int64) & (BITS - 1)] = True
-    return np.packbits(bits, axis=1).view(np.uint64)
+    """The bitmaps of sets that lie one after the other, also one after the other."""
+    bits = map_sizes(sizes) * 64
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    marks = np.zeros(int(bits.sum()), bool)
+    marks[(np.cumsum(bits) - bits)[owner] + ((shingles >> np.uint64(20)).astype(np.int64) & (bits[owner] - 1))] = True
+    return np.packbits(marks, bitorder="little").view(np.uint64)
 
 
 def partners(sizes: np.ndarray, maps: np.ndarray, groups: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
     """For each set those not smaller, in its size band and of other groups, that it may be similar to.
 
     Every bit in which two bitmaps differ stands for a shingle that only one set has, which bounds
-    the overlap from above. ``groups`` may change between the steps.
+    the overlap from above. A longer bitmap is folded for the comparison. ``groups`` may change
+    between the steps.
     """
     order = np.argsort(sizes, kind="stable")
-    ranked, ordered = sizes[order], maps[order]
+    ranked, width = sizes[order], map_sizes(sizes)
+    start = (np.cumsum(width) - width)[order]
+    width = width[order]
     last = np.searchsorted(ranked, ranked * 100 // percent, side="right")
-    for a, i in enumerate(order.tolist()):
-        band = slice(a + 1, int(last[a]))
-        others = order[band]
-        both = ranked[a] + ranked[band]
-        apart = np.bitwise_count(ordered[band] ^ ordered[a]).sum(1, dtype=np.int64)
-        yield i, others[(groups[others] != groups[i]) & ((both - apart) * (100 + percent) >= 2 * percent * both)]
+    cuts = np.flatnonzero(np.diff(width, prepend=0, append=0))
+    tables = [maps[start[a:b, None] + np.arange(width[a])] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    for k, (first, end) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)):
+        table = tables[k]
+        if end < len(order) and width[end] == 2 * width[first]:
+            half = int(width[first])
+            table = np.concatenate((table, tables[k + 1][:, :half] | tables[k + 1][:, half:]))
+        for a in range(first, end):
+            others = order[a + 1 : int(last[a])]
+            both = ranked[a] + ranked[a + 1 : int(last[a])]
+            apart = np.bitwise_count(table[a + 1 - first : int(last[a]) - first] ^ table[a - first]).sum(1, dtype=np.int64)
+            yield int(order[a]), others[(groups[others] != groups[order[a]]) & ((both - apart) * (100 + percent) >= 2 * percent * both)]
 
 
 def link_tile(sets: list[np.ndarray], groups: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -151,7 +168,7 @@ def _screen(percent: int):
     """Of each tile, keep the documents that may be similar to one of another group."""
 
     def tile(table: pa.Table) -> pa.RecordBatch:
-        maps = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint64).reshape(-1, BITS // 64)
+        maps = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint64)
         keep = np.zeros(len(table), bool)
         for i, others in partners(table["size"].to_numpy(), maps, _numbered(table["group"]), percent):
             keep[others] = True
