@@ -36,6 +36,11 @@ def _exact_decimal(text: Column, what: str) -> Column:
     return F.coalesce(text.try_cast(_WIDE), _fail(what, text))
 
 
+def _whole_part(text: Column) -> Column:
+    """Plain decimals without their fraction, which a cast would round; other spellings as they are."""
+    return F.regexp_replace(text, r"^([+-]?\d+)\.\d+$", "$1")
+
+
 def _truncate(d: Column) -> Column:
     return F.when(d >= 0, F.floor(d)).otherwise(F.ceil(d))
 
@@ -48,7 +53,7 @@ def widen(text: Column, dtype: T.DataType, what: str = "value") -> Column:
     """
     if isinstance(dtype, T.DecimalType) and dtype.scale == 0:
         t = F.nullif(text, F.lit(""))
-        return F.when(t.isNull(), F.lit(None).cast(_WIDE)).otherwise(_exact_decimal(t, what))
+        return F.when(t.isNull(), F.lit(None).cast(_WIDE)).otherwise(_exact_decimal(_whole_part(t), what))
     return coerce_text(text, dtype, what)
 
 
@@ -67,7 +72,8 @@ def coerce_text(text: Column, dtype: T.DataType, what: str = "value") -> Column:
     if isinstance(dtype, (T.IntegerType, T.LongType)):
         name = "int" if isinstance(dtype, T.IntegerType) else "bigint"
         wide = _exact_decimal(t, what)
-        integral = F.when(wide == F.floor(wide), wide.cast(dtype)).otherwise(_fail(what, t))
+        fraction = t.rlike(r"^[+-]?\d+\.\d*[1-9]\d*$")
+        integral = F.when((wide == F.floor(wide)) & ~fraction, wide.cast(dtype)).otherwise(_fail(what, t))
         return F.when(t.isNull(), F.lit(None).cast(dtype)).otherwise(
             F.coalesce(t.try_cast(name), integral)
         )
@@ -77,6 +83,6 @@ def coerce_text(text: Column, dtype: T.DataType, what: str = "value") -> Column:
                 _exact_decimal(t, what).cast(dtype)
             )
         return F.when(t.isNull(), F.lit(None).cast(dtype)).otherwise(
-            _truncate(_exact_decimal(t, what)).cast(dtype)
+            _truncate(_exact_decimal(_whole_part(t), what)).cast(dtype)
         )
     return F.when(t.isNull(), F.lit(None).cast(dtype)).otherwise(t.cast(dtype))

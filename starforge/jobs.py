@@ -33,6 +33,20 @@ def staged_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     return wh
 
 
+def _staged_for(spark: SparkSession, source_dir: str, name: str) -> Warehouse:
+    """A new warehouse with only the staging tables that star table ``name`` is built from."""
+    if name == "songplays":
+        return staged_warehouse(spark, source_dir)
+    d, wh = delivery(spark, source_dir), Warehouse.fresh(spark, "staging")
+    if name in ("songs", "artists"):
+        wh.create_table("staging_songs")
+        wh.insert("staging_songs", json_load.load_json_auto(d.song_docs))
+    else:
+        wh.create_table("staging_events")
+        wh.insert("staging_events", json_load.load_json_paths(d.log_lines, d.log_jsonpaths))
+    return wh
+
+
 def refreshed_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     """A new warehouse after one full refresh from the delivery."""
     wh = Warehouse.fresh(spark, "warehouse")
@@ -41,11 +55,11 @@ def refreshed_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
 
 
 def _events(spark: SparkSession, source_dir: str) -> DataFrame:
-    return staged_warehouse(spark, source_dir).table("staging_events")
+    return load_json_paths(spark, source_dir)
 
 
 def _songs(spark: SparkSession, source_dir: str) -> DataFrame:
-    return staged_warehouse(spark, source_dir).table("staging_songs")
+    return load_json_auto(spark, source_dir)
 
 
 def _staged_pair(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -84,7 +98,7 @@ def coerce_to_schema(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def scan_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """staging_songs read back from the catalog by name after one load."""
-    wh = staged_warehouse(spark, source_dir)
+    wh = _staged_for(spark, source_dir, "songs")
     return spark.table(wh.qualified("staging_songs"))
 
 
@@ -192,7 +206,7 @@ def extract_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- star builders (written and read back) -----------------------------------------------------
 
 def _built(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    wh = staged_warehouse(spark, source_dir)
+    wh = _staged_for(spark, source_dir, name)
     wh.create_table(name)
     wh.insert(name, wh.build(name))
     return wh.table(name)
@@ -351,6 +365,11 @@ def song_year_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.song_year_distribution(star.build_songs(_songs(spark, source_dir)))
 
 
+def session_lengths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long each session lasted and how many events it had, over all pages."""
+    return analytics.session_lengths(_events(spark, source_dir))
+
+
 def page_activity_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.page_activity_per_day(_events(spark, source_dir))
 

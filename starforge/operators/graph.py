@@ -30,16 +30,20 @@ def weighted_pagerank(
     group_cols: list[str],
     item_col: str,
     damping: float = DAMPING,
-    tol: float = 1e-9,
+    precision: float = 1e-3,
     max_iter: int = 200,
 ) -> DataFrame:
     """(item, score) for the co-occurrence graph of ``membership`` (rows of group keys and item).
 
-    Iterates until the L1 change of the score vector is below ``tol`` (scores sum to 1), which
-    bounds every score's error far below 0.1% relative.
+    Rows whose group keys are NULL form groups like any other. Iterates until every score is within
+    ``precision`` of its limit, relative to the smallest score possible, and fails if ``max_iter``
+    steps are not enough.
     """
     spark = membership.sparkSession
-    members = membership.select(*group_cols, item_col).where(F.col(item_col).isNotNull()).distinct()
+    # One key without NULLs, so that joins on it keep every group.
+    parts = [part for c in group_cols for part in (F.col(c).isNull(), F.coalesce(F.col(c).cast("string"), F.lit("")))]
+    members = membership.select(F.to_json(F.array(*(p.cast("string") for p in parts))).alias("_group"), item_col).where(F.col(item_col).isNotNull()).distinct()
+    group_cols = ["_group"]
     sizes = members.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_k"))
     members = members.join(sizes, group_cols).checkpoint()
     nodes = members.groupBy(item_col).agg(
@@ -49,6 +53,8 @@ def weighted_pagerank(
     if n == 0:
         return spark.createDataFrame([], f"{item_col} string, score double")
     scores = nodes.select(item_col, "_w", "_m", F.lit(1.0 / n).alias("score"))
+    # A change of c leaves an error of at most c * damping / (1 - damping).
+    tol = precision * (1 - damping) ** 2 / damping / n
     for _ in range(max_iter):
         x = scores.select(
             item_col,
@@ -72,5 +78,5 @@ def weighted_pagerank(
         change = updated.agg(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0]
         scores = updated.drop("_old")
         if change < tol:
-            break
-    return scores.select(item_col, "score")
+            return scores.select(item_col, "score")
+    raise RuntimeError(f"scores still change by {change} after {max_iter} iterations")

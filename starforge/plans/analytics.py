@@ -128,3 +128,17 @@ def group_count(df: DataFrame, key: str) -> DataFrame:
 def count_rows(df: DataFrame) -> DataFrame:
     """One row: n, the number of rows (0 for none)."""
     return df.agg(_n().alias("n"))
+
+
+def session_lengths(events: DataFrame) -> DataFrame:
+    """(userid, sessionid, start_time, duration_ms, events) per session, NULL ids as groups of their own.
+
+    Events delivered again, equal in all columns, count once. Sessions whose events all lack a time
+    have NULL start and duration.
+    """
+    first, last = F.min("ts"), F.max("ts")
+    return events.distinct().groupBy("userid", "sessionid").agg(
+        epoch_ms_to_timestamp(first).alias("start_time"),
+        (last - first).alias("duration_ms"),
+        F.count(F.lit(1)).alias("events"),
+    )

@@ -1,11 +1,7 @@
 """Approximate reports with stated error bounds, built on Spark's mergeable sketches.
 
-* distinct listeners per day: HyperLogLog++ (``approx_count_distinct``) at 1% relative standard
-  deviation (about 13 KB per day group), so large days are five standard deviations inside the
-  5% bound. Spark's sketch has no sparse mode, so small days are where it errs: two users sharing
-  a register count once, and on a day with a dozen users that alone is 8%. Days estimated below
-  ``EXACT_BELOW`` users are therefore counted exactly, with a distributed distinct count over
-  only those days' events; memory stays bounded per group either way;
+* distinct listeners per day: one HLL sketch per day (``hll_sketch_agg``) with a standard error of
+  about 0.8%. It lists few users exactly, so small days are right too, and its size is bounded;
 * length quantiles per level: Greenwald-Khanna style summaries (``percentile_approx``) with rank
   error 1/accuracy; each group's summary has bounded size however many rows the group holds;
 * heavy songs: per-song counts are combined map-side before the shuffle, so the work is bounded by
@@ -20,28 +16,20 @@ from pyspark.sql import functions as F
 
 from starforge.functions.timeparts import epoch_ms_to_timestamp
 
-DISTINCT_RSD = 0.01
-EXACT_BELOW = 1000
+# Size of the distinct-count sketches, as a power of two: about 0.8% standard error.
+SKETCH_SIZE = 14
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.5, 0.9, 0.99)
 HEAVY_SHARE = 0.01
 
 
-def approx_daily_users(
-    events: DataFrame, rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW
-) -> DataFrame:
-    """(day, users_estimate) over events with a user id, any page."""
+def approx_daily_users(events: DataFrame, sketch_size: int = SKETCH_SIZE) -> DataFrame:
+    """(day, users_estimate) over events with a user id, any page; one sketch for each day."""
     with_user = events.where(F.col("userid").isNotNull()).select(
         F.to_date(epoch_ms_to_timestamp("ts")).alias("day"), "userid"
     )
-    sketched = with_user.groupBy("day").agg(F.approx_count_distinct("userid", rsd).alias("_est"))
-    small_days = sketched.where(F.col("_est") < exact_below).select("day")
-    exact = with_user.join(small_days, "day", "left_semi").groupBy("day").agg(
-        F.count_distinct("userid").alias("_exact")
-    )
-    return sketched.join(exact, "day", "left").select(
-        "day", F.coalesce("_exact", "_est").cast("double").alias("users_estimate")
-    )
+    sketch = F.hll_sketch_agg("userid", F.lit(sketch_size))
+    return with_user.groupBy("day").agg(F.hll_sketch_estimate(sketch).cast("double").alias("users_estimate"))
 
 
 def approx_length_quantiles(events: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -23,15 +23,15 @@ def log_file_audit(log_lines: DataFrame) -> DataFrame:
     """
     lines = spread(log_lines.select("file_path", "line"))
     text = F.btrim("line", F.lit(JSON_WHITESPACE))
-    tagged = lines.withColumn("_text", text).withColumn("_blank", F.length("_text") == 0)
+    tagged = lines.withColumn("_text", text).withColumn("_blank", F.col("line").rlike(r"^(?U)\s*$"))
     events = parse_objects(tagged.where(~F.col("_blank")), label=F.col("file_path")).select(
         "file_path",
-        coerce_text(json_text(F.col("_v"), "$.ts"), T.LongType(), "ts").alias("ts"),
+        coerce_text(json_text(F.col("_v"), "$[0].ts"), T.LongType(), "ts").alias("ts"),
     )
     folder_day = F.make_date(
-        F.regexp_extract("file_path", DAY_FOLDER, 1).cast("int"),
-        F.regexp_extract("file_path", DAY_FOLDER, 2).cast("int"),
-        F.regexp_extract("file_path", DAY_FOLDER, 3).cast("int"),
+        F.regexp_extract("file_path", DAY_FOLDER, 1).try_cast("int"),
+        F.regexp_extract("file_path", DAY_FOLDER, 2).try_cast("int"),
+        F.regexp_extract("file_path", DAY_FOLDER, 3).try_cast("int"),
     )
     per_file_events = events.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("n_events"),

@@ -179,16 +179,17 @@ class Warehouse:
 
     def build(self, name: str) -> DataFrame:
         """One star table as computed from the staging tables (not yet written)."""
-        events, songs = self.table("staging_events"), self.table("staging_songs")
         if name == "songplays":
+            events, songs = self.table("staging_events"), self.table("staging_songs")
             return star.build_songplays(events, songs, seed=self.next_songplay_id())
         builders = {
-            "users": lambda: star.build_users(events),
-            "songs": lambda: star.build_songs(songs),
-            "artists": lambda: star.build_artists(songs),
-            "time": lambda: star.build_time(events),
+            "users": (star.build_users, "staging_events"),
+            "songs": (star.build_songs, "staging_songs"),
+            "artists": (star.build_artists, "staging_songs"),
+            "time": (star.build_time, "staging_events"),
         }
-        return builders[name]()
+        build, source = builders[name]
+        return build(self.table(source))
 
     def populate_star(self, only: tuple[str, ...] = STAR_TABLES) -> DataFrame:
         """Append the five star tables in order; the first failure stops the run."""

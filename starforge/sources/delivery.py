@@ -15,9 +15,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Upper bound on the JSONPath list; it maps one path to each staging column.
-MAX_PATHS = 1000
-
 
 @dataclass
 class Delivery:
@@ -93,7 +90,6 @@ def read_jsonpaths(log_jsonpaths: DataFrame, expected: int) -> list[str]:
     rows = (
         log_jsonpaths.select("position", "path")
         .orderBy("position")
-        .limit(MAX_PATHS + 1)
         .collect()
     )
     positions = [r["position"] for r in rows]

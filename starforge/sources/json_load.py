@@ -12,6 +12,8 @@ fails the job, so a write of these rows commits nothing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,16 +32,18 @@ def _trimmed(c: str) -> Column:
 
 
 def nonblank_lines(lines: DataFrame, text_col: str = "line") -> DataFrame:
-    """Drop lines that are empty or white space only; add ``_text``, the trimmed line."""
-    return lines.withColumn("_text", _trimmed(text_col)).where(F.length("_text") > 0)
+    """Drop lines that are empty or Unicode white space only; add ``_text``, the trimmed line."""
+    return lines.where(~F.col(text_col).rlike(r"^(?U)\s*$")).withColumn("_text", _trimmed(text_col))
 
 
 def parse_objects(rows: DataFrame, text_col: str = "_text", label: Column | None = None) -> DataFrame:
-    """Add ``_v``, the parsed VARIANT of each text, asserting that it is a JSON object.
+    """Add ``_v``, an array whose first element is the text's JSON object; anything else fails.
 
-    The object check is a cheap prefix test kept as a filter (so it runs even when no column is
-    read); the full syntax check happens in ``parse_json`` wherever a field is extracted.
+    ``parse_json`` stops after the first value, so each text is parsed in an array with a random
+    marker behind it: only if the text is exactly one value does the marker come second. The test of
+    the first character is kept as a filter, so it also runs when no column is read.
     """
+    marker = uuid.uuid4().hex
     where = label if label is not None else F.lit("")
     is_object = F.col(text_col).startswith("{")
     checked = rows.where(
@@ -47,7 +51,10 @@ def parse_objects(rows: DataFrame, text_col: str = "_text", label: Column | None
             F.raise_error(F.concat(F.lit("not a JSON object "), where, F.lit(": "), F.col(text_col)))
         )
     )
-    return checked.withColumn("_v", F.parse_json(F.col(text_col)))
+    array = F.parse_json(F.concat(F.lit("["), F.col(text_col), F.lit(f',"{marker}"]')))
+    alone = F.variant_get(F.col("_array"), "$[1]", "string").eqNullSafe(F.lit(marker))
+    failure = F.raise_error(F.concat(F.lit("more than one JSON object "), where, F.lit(": "), F.col(text_col)))
+    return checked.withColumn("_array", array).withColumn("_v", F.when(alone, F.col("_array")).otherwise(failure))
 
 
 def _typed(parsed: DataFrame, fields: list[tuple[str, str, T.DataType]], keep: list[str] = ()) -> DataFrame:
@@ -56,7 +63,7 @@ def _typed(parsed: DataFrame, fields: list[tuple[str, str, T.DataType]], keep: l
     Each step reads the previous one's columns, so a value is extracted and converted once
     instead of once per reference inside the conversion expression.
     """
-    texts = parsed.select(*keep, *[json_text(F.col("_v"), p).alias(n) for n, p, _ in fields])
+    texts = parsed.select(*keep, *[json_text(F.col("_v"), f"$[0]{p[1:]}").alias(n) for n, p, _ in fields])
     wide = texts.select(*keep, *[widen(F.col(n), t, f"{n} at {p}").alias(n) for n, p, t in fields])
     return wide.select(*keep, *[finish(F.col(n), t).alias(n) for n, _, t in fields])
 
@@ -85,8 +92,8 @@ def load_json_paths(
 
 
 def load_json_auto(song_docs: DataFrame, schema: T.StructType = STAGING_SONGS) -> DataFrame:
-    """Catalogue documents → staging_songs rows, one per document (repeats kept)."""
-    docs = nonblank_lines(spread(song_docs.select("file_path", "body")), "body")
+    """Catalogue documents → staging_songs rows, one per document (repeats kept); a blank one fails."""
+    docs = spread(song_docs.select("file_path", "body")).withColumn("_text", _trimmed("body"))
     parsed = parse_objects(docs, label=F.col("file_path"))
     paths = [f"$['{f.name}']" for f in schema.fields]
     return _typed_fields(parsed, schema, paths)

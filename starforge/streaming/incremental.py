@@ -64,11 +64,12 @@ def _null_safe_anti(new: DataFrame, existing: DataFrame, cols: list[str]) -> Dat
 
 
 def _in_time_range(existing: DataFrame, batch: DataFrame) -> DataFrame:
-    bounds = batch.agg(F.min("start_time").alias("lo"), F.max("start_time").alias("hi")).first()
+    # As text: zone-less times that pass through Python would come back in the session's zone.
+    bounds = batch.agg(F.min("start_time").cast("string").alias("lo"), F.max("start_time").cast("string").alias("hi")).first()
     if bounds["lo"] is None:
         return existing.where(F.col("start_time").isNull())
     return existing.where(
-        F.col("start_time").between(F.lit(bounds["lo"]), F.lit(bounds["hi"])) | F.col("start_time").isNull()
+        F.col("start_time").between(F.lit(bounds["lo"]).cast("timestamp_ntz"), F.lit(bounds["hi"]).cast("timestamp_ntz")) | F.col("start_time").isNull()
     )
 
 

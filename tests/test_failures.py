@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from golden import EVENT_LINES, JSONPATHS, SONG_DOCS, write_delivery
+from starforge import jobs
 from starforge.plans import quality
 from starforge.plans.warehouse import Warehouse
 from starforge.sources.delivery import Delivery
@@ -32,6 +33,10 @@ def _paths(spark):
     '{"page":"Home","userId":"abc","ts":1}',   # user id that does not convert
     '{"page":"Home","length":"long","ts":1}',  # length that does not convert
     '{"page":"Home","sessionId":1.5,"ts":1}',  # fractional integer
+    '{"page":"Home","sessionId":1.0000000000000000000001,"ts":1}',  # a fraction too small for a cast
+    '{"page":"Home","ts":1} trailing',  # text after the object
+    '{"page":"Home","ts":1}{"page":"Help","ts":2}',  # two objects
+    '{"page":"Home","ts":1},{"page":"Help","ts":2}',
 ])
 def test_bad_line_fails_load_and_writes_nothing(spark, scratch, bad):
     wh = _wh(spark, scratch)
@@ -52,6 +57,22 @@ def test_accepted_spellings(spark):
     assert b.userid is None and b.length is None
 
 
+def test_unicode_blank_lines_are_skipped_and_fractions_cut(spark):
+    lines = ["\u3000", "\x0b", '{"length":200.9999999999999999999,"registration":"-0.99999999999999999999"}']
+    rows = load_json_paths(_lines(spark, lines), _paths(spark)).collect()
+    assert [(int(r.length), int(r.registration)) for r in rows] == [(200, 0)]
+
+
+@pytest.mark.parametrize("blank", ["", " \n"])
+def test_blank_catalogue_document_fails_load(spark, scratch, blank):
+    wh = _wh(spark, scratch)
+    wh.create_table("staging_songs")
+    docs = spark.createDataFrame([("a.json", '{"song_id":"S1"}'), ("b.json", blank)], "file_path string, body string")
+    with pytest.raises(Exception):
+        wh.insert("staging_songs", load_json_auto(docs))
+    assert wh.count("staging_songs") == 0
+
+
 def test_jsonpath_count_mismatch_rejected_before_reading(spark):
     short = spark.createDataFrame([(1, "$.artist")], "position int, path string")
     with pytest.raises(ValueError):
@@ -152,3 +173,11 @@ def test_songs_layout_sorted_within_buckets(spark, scratch):
     assert all(v == sorted(v) for v in by_file.values())
     users = [r.user_id for r in wh.table("users").collect()]
     assert users == sorted(users)
+
+
+@pytest.mark.parametrize("name", ["scan_table", "distinct_rows", "build_songs", "build_artists"])
+def test_catalogue_jobs_do_not_read_the_event_log(spark, scratch, name):
+    docs = spark.createDataFrame([("a.json", '{"song_id":"S1","artist_id":"A1"}')], "file_path string, body string")
+    for table, rows in (("log_lines", _lines(spark, ["not JSON"])), ("song_docs", docs), ("log_jsonpaths", _paths(spark))):
+        rows.write.parquet(f"{scratch}/{table}.parquet")
+    assert getattr(jobs, name)(spark, scratch).count() > 0

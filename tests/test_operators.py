@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starforge.streaming.incremental import _in_time_range
 from starforge.functions.timeparts import calendar_fields, epoch_ms_to_timestamp
 from starforge.operators.graph import weighted_pagerank
 from starforge.operators.keys import surrogate_key
@@ -133,3 +134,21 @@ def test_plans_push_filters_and_avoid_python(spark, staged_events):
         p = df._jdf.queryExecution().executedPlan().toString()
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert bad not in p
+
+
+def test_rank_keeps_items_of_groups_without_keys(spark):
+    df = spark.createDataFrame([(None, None, "A"), (None, None, "B"), ("1", 2, "C")], "user_id string, session_id int, artist_id string")
+    scores = dict(weighted_pagerank(df, ["user_id", "session_id"], "artist_id").collect())
+    assert set(scores) == {"A", "B", "C"} and scores["A"] == pytest.approx(scores["B"]) and scores["A"] > scores["C"]
+    with pytest.raises(RuntimeError):
+        weighted_pagerank(df, ["user_id", "session_id"], "artist_id", max_iter=1)
+
+
+def test_stored_times_are_found_outside_utc(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        times = spark.sql("select timestamp_ntz'2018-11-05 01:00:00' as start_time")
+        assert _in_time_range(times, times).count() == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
