@@ -10,6 +10,9 @@ over "the star" run a full refresh and read the stored tables.
 
 from __future__ import annotations
 
+import warnings
+
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -239,7 +242,8 @@ def surrogate_key(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def enforce_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Not-null violations per rule; tables with none are written, failing ones are not."""
+    """Not-null violations per rule. Every table's write is tried; one that breaks a rule fails inside
+    the write, stores nothing and is named in a warning."""
     wh = staged_warehouse(spark, source_dir)
     built = {name: wh.build(name) for name in STAR_TABLES}
     report = quality.not_null_report(built)
@@ -247,8 +251,12 @@ def enforce_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
     failing = {r["table_name"] for r in report.where(F.col("violations") > 0).collect()}
     for name in STAR_TABLES:
         wh.create_table(name)
-        if name not in failing:
+        try:
             wh.insert(name, built[name])
+        except PySparkException:
+            if name not in failing:
+                raise
+            warnings.warn(f"{name} was not written: required columns hold NULL", stacklevel=2)
     return report
 
 
@@ -325,7 +333,7 @@ def layout_sorted(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _over_fact(fn):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        return fn(_star(spark, source_dir)["songplays"])
+        return fn(refreshed_warehouse(spark, source_dir).unbucketed("songplays"))
     job.__doc__ = fn.__doc__
     return job
 

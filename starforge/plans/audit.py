@@ -23,9 +23,11 @@ def log_file_audit(log_lines: DataFrame) -> DataFrame:
     """
     lines = spread(log_lines.select("file_path", "line"))
     text = F.btrim("line", F.lit(JSON_WHITESPACE))
-    tagged = lines.withColumn("_text", text).withColumn("_blank", F.col("line").rlike(r"^(?U)\s*$"))
-    events = parse_objects(tagged.where(~F.col("_blank")), label=F.col("file_path")).select(
-        "file_path",
+    blank = F.col("line").rlike(r"^(?U)\s*$")
+    # A blank line is read as an object without fields, so one pass serves both counts.
+    tagged = lines.withColumn("_blank", blank).withColumn("_text", F.when(F.col("_blank"), "{}").otherwise(text))
+    events = parse_objects(tagged, label=F.col("file_path")).select(
+        "file_path", "_blank",
         coerce_text(json_text(F.col("_v"), "$[0].ts"), T.LongType(), "ts").alias("ts"),
     )
     folder_day = F.make_date(
@@ -33,43 +35,21 @@ def log_file_audit(log_lines: DataFrame) -> DataFrame:
         F.regexp_extract("file_path", DAY_FOLDER, 2).try_cast("int"),
         F.regexp_extract("file_path", DAY_FOLDER, 3).try_cast("int"),
     )
-    per_file_events = events.groupBy("file_path").agg(
-        F.count(F.lit(1)).alias("n_events"),
+    return events.groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if("_blank").alias("n_blank"),
+        F.count_if(~F.col("_blank")).alias("n_events"),
         F.min("ts").alias("min_ts"),
         F.max("ts").alias("max_ts"),
         F.count_if(F.to_date(epoch_ms_to_timestamp("ts")) < folder_day).alias("late_events"),
     )
-    per_file_lines = tagged.groupBy("file_path").agg(
-        F.count(F.lit(1)).alias("n_lines"), F.count_if("_blank").alias("n_blank")
-    )
-    out = per_file_lines.join(per_file_events, "file_path", "left")
-    return out.select(
-        "file_path",
-        F.col("n_lines").cast("long"),
-        F.col("n_blank").cast("long"),
-        F.coalesce("n_events", F.lit(0)).cast("long").alias("n_events"),
-        F.col("min_ts").cast("long"),
-        F.col("max_ts").cast("long"),
-        F.coalesce("late_events", F.lit(0)).cast("long").alias("late_events"),
-    )
 
 
 def repeated_log_lines(log_lines: DataFrame) -> DataFrame:
     """Distinct trimmed non-blank line texts occurring two or more times, with their copy count.
 
-    Two phases keep the shuffle small at scale: first only a 128-bit fingerprint of each line
-    is shuffled and counted; then only lines whose fingerprint repeats are grouped by their
-    exact text. The result is exact: the final grouping compares the texts themselves, and a
-    line whose fingerprint occurs once cannot have a copy.
+    One grouping by the text itself: copies in one task are combined before the only shuffle.
     """
-    lines = spread(log_lines.select("line")).select(
-        F.btrim("line", F.lit(JSON_WHITESPACE)).alias("line")
-    ).where(F.length("line") > 0)
-    fingerprinted = lines.select(
-        "line", F.xxhash64("line").alias("_h1"), F.hash("line").alias("_h2")
-    )
-    repeated = fingerprinted.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_c")) \
-        .where(F.col("_c") > 1).select("_h1", "_h2")
-    candidates = fingerprinted.join(repeated, ["_h1", "_h2"], "left_semi")
-    return candidates.groupBy("line").agg(F.count(F.lit(1)).cast("long").alias("copies")) \
-        .where(F.col("copies") > 1)
+    lines = spread(log_lines.select("line")).select(F.btrim("line", F.lit(JSON_WHITESPACE)).alias("line"))
+    counts = lines.where(F.length("line") > 0).groupBy("line").agg(F.count(F.lit(1)).cast("long").alias("copies"))
+    return counts.where(F.col("copies") > 1)

@@ -94,21 +94,22 @@ def _song_key_counts(songs: DataFrame) -> DataFrame:
 def match_statistics(events: DataFrame, songs: DataFrame, songplays: DataFrame) -> DataFrame:
     """One row of load diagnostics: how many song plays found a catalogue match.
 
-    The catalogue is first reduced to one row per match key with its row count, so a single
-    left join over the events yields matched events and joined pairs without fanning out.
+    The catalogue is first reduced to one row per match key with its row count, so joining the song
+    plays to it yields matched events and joined pairs without fanning out. Other pages and plays
+    without a song are only counted and never shuffled.
     """
     keyed = _song_key_counts(songs)
     cond = [events[e] == keyed[s] for e, s in MATCH_KEYS]
-    is_play = F.col("page") == "NextSong"
-    joined = events.select("page", "userid", *[e for e, _ in MATCH_KEYS]).join(keyed, cond, "left")
-    stats = joined.agg(
-        F.count_if(is_play).cast("long").alias("nextsong_events"),
-        F.count_if(is_play & F.col("_n_rows").isNotNull()).cast("long").alias("matched_events"),
-        F.coalesce(F.sum(F.when(is_play, F.col("_n_rows"))), F.lit(0)).cast("long").alias("joined_rows"),
+    joined = song_plays(events).select(*[e for e, _ in MATCH_KEYS]).join(keyed, cond)
+    matched = joined.agg(F.struct(
+        F.count(F.lit(1)).alias("events"), F.coalesce(F.sum("_n_rows"), F.lit(0)).cast("long").alias("rows")
+    )).scalar()
+    stats = events.agg(
+        F.count_if(F.col("page") == "NextSong").cast("long").alias("nextsong_events"),
         F.count_if(F.col("userid").isNull()).cast("long").alias("null_user_events"),
     )
     return stats.select(
-        "nextsong_events", "matched_events", "joined_rows",
+        "nextsong_events", matched["events"].alias("matched_events"), matched["rows"].alias("joined_rows"),
         songplays.select(F.count(F.lit(1))).scalar().cast("long").alias("songplays_rows"),
         "null_user_events",
     )

@@ -18,7 +18,8 @@ Every insert binds by column name, then by position in the table's declared orde
 
 * songplays is bucketed by user_id (co-located), written after a ``REBALANCE`` on the bucket
   column so adaptive execution splits a hot user's partition instead of one task writing it;
-* songs is bucketed by artist_id and sorted by song_id within each bucket;
+* songs is bucketed by artist_id; within each bucket song_id ascends across all of its files, so
+  a large bucket is written by several tasks, each taking a range of song_id;
 * users and artists are range-partitioned and sorted by their key, so files ascend by key;
 * time is partitioned into one folder per year (rebalanced, never one task per year);
 * users and artists are broadcast whole when joined, below a checked size.
@@ -42,6 +43,8 @@ from starforge.tables import ALL_TABLES, SPECS, STAGING_TABLES, STAR_TABLES, Tab
 
 # Largest stored size (bytes, from file statistics) at which a replicated dimension is broadcast.
 BROADCAST_LIMIT = 256 * 1024 * 1024
+# Ending of the names of tables that hold streamed rows.
+STREAMED = "_streamed"
 
 
 @dataclass
@@ -90,8 +93,19 @@ class Warehouse:
         )
 
     def drop_table(self, name: str) -> None:
-        """Drop a table if it exists (catalog entry only: tables are external)."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+        """Drop a table and its streamed part if they exist (catalog entries only: tables are external)."""
+        for part in (name, name + STREAMED):
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(part)}")
+
+    def streamed_part(self, name: str) -> str:
+        """The table that holds the streamed rows of ``name``, created if absent."""
+        part = name + STREAMED
+        where = f"{self.location}/{part}/{uuid.uuid4().hex[:12]}"
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.qualified(part)} "
+            f"({SPECS[name].ddl_columns()}) USING parquet LOCATION '{where}'"
+        )
+        return part
 
     def reset(self) -> None:
         """Drop all seven tables, then create them empty."""
@@ -108,11 +122,26 @@ class Warehouse:
 
     def refresh(self, name: str) -> None:
         """Drop this session's cached file listing of ``name`` (after another session wrote it)."""
-        self.spark.catalog.refreshTable(self.qualified(name))
+        for part in (name, name + STREAMED):
+            if self.exists(part):
+                self.spark.catalog.refreshTable(self.qualified(part))
 
     def table(self, name: str) -> DataFrame:
         """Read a table by name, columns in declared order (partitioning moves ``year`` last)."""
-        return self.spark.table(self.qualified(name)).select(*SPECS[name].columns)
+        rows = self.spark.table(self.qualified(name)).select(*SPECS[name].columns)
+        if self.exists(name + STREAMED):
+            rows = rows.union(self.spark.table(self.qualified(name + STREAMED)))
+        return rows
+
+    def unbucketed(self, name: str) -> DataFrame:
+        """The rows of a filled table read from its files, without regard to their buckets.
+
+        A grouping on the bucket column would otherwise read each bucket in one task, however many
+        rows a hot key has. Read this way, files are split and rows combined before they are shuffled.
+        """
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}")
+        where = details.where("col_name = 'Location'").first()["data_type"]
+        return self.spark.read.schema(SPECS[name].schema).parquet(where)
 
     def stored_bytes(self, name: str) -> int:
         """Size of a table's files, from catalog statistics computed without scanning rows."""
@@ -134,6 +163,10 @@ class Warehouse:
         return df
 
     def _laid_out(self, spec: TableSpec, df: DataFrame) -> DataFrame:
+        if spec.bucket_by and spec.sort_by:
+            bucket = F.pmod(F.hash(spec.bucket_by), F.lit(self.buckets))
+            return df.repartitionByRange(self.buckets, bucket, F.col(spec.sort_by)) \
+                .sortWithinPartitions(bucket, F.col(spec.sort_by))
         if spec.bucket_by:
             return df.hint("rebalance", self.buckets, spec.bucket_by)
         if spec.partition_by:

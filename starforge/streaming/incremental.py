@@ -3,9 +3,10 @@
 * ``log_file_stream`` reads every new file under a folder (nested folders included) as lines; the
   file source records which files each micro-batch took in the checkpoint, so after a stop and
   restart every file is processed exactly once.
-* ``stream_staging_events`` parses lines with the batch load's rules and appends them to
-  staging_events through the file sink, whose commit log makes each batch visible exactly once.
-  Repeated lines stay repeated (staging keeps every delivery).
+* ``stream_staging_events`` parses lines with the batch load's rules and appends them through the
+  file sink, whose commit log makes each batch visible exactly once. That log also hides all other
+  files in its folder, so streamed rows have a table of their own, which the warehouse reads as
+  part of staging_events. Repeated lines stay repeated (staging keeps every delivery).
 * ``stream_new_rows`` maintains a star table (songplays, users or time) with ``foreachBatch``:
   each batch's rows are de-duplicated and anti-joined (NULL-safe, all columns) against what the
   table holds, so replaying a batch after a failure never adds a row twice. songplays ids
@@ -30,7 +31,7 @@ from starforge.plans.warehouse import Warehouse
 from starforge.sources.json_load import load_json_paths
 from starforge.tables import SPECS
 
-# Files taken per micro-batch; bounds each batch's size whatever the backlog.
+# Default number of files per micro-batch; bounds each batch's size whatever the backlog.
 FILES_PER_TRIGGER = 64
 DEFAULT_LATENESS = "3 days"
 
@@ -47,15 +48,17 @@ def log_file_stream(spark: SparkSession, log_root: str, files_per_trigger: int =
 
 
 def stream_staging_events(
-    wh: Warehouse, log_root: str, jsonpaths: list[str], checkpoint: str, available_now: bool = True
+    wh: Warehouse, log_root: str, jsonpaths: list[str], checkpoint: str, available_now: bool = True,
+    files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Append every arriving log line to staging_events, exactly once per file."""
     if not wh.exists("staging_events"):
         wh.create_table("staging_events")
-    staged = load_json_paths(log_file_stream(wh.spark, log_root), jsonpaths)
+    target = wh.streamed_part("staging_events")
+    staged = load_json_paths(log_file_stream(wh.spark, log_root, files_per_trigger), jsonpaths)
     writer = staged.writeStream.option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.toTable(wh.qualified("staging_events"))
+    return writer.toTable(wh.qualified(target))
 
 
 def _null_safe_anti(new: DataFrame, existing: DataFrame, cols: list[str]) -> DataFrame:
@@ -101,12 +104,12 @@ def new_rows_writer(wh: Warehouse, table: str, songs: DataFrame | None = None) -
 
 def stream_new_rows(
     wh: Warehouse, table: str, log_root: str, jsonpaths: list[str], checkpoint: str,
-    songs: DataFrame | None = None, available_now: bool = True,
+    songs: DataFrame | None = None, available_now: bool = True, files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Maintain ``table`` (songplays, users or time) from arriving events; no row is added twice."""
     if not wh.exists(table):
         wh.create_table(table)
-    events = load_json_paths(log_file_stream(wh.spark, log_root), jsonpaths)
+    events = load_json_paths(log_file_stream(wh.spark, log_root, files_per_trigger), jsonpaths)
     writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         new_rows_writer(wh, table, songs)
     )

@@ -1,5 +1,6 @@
 """Failure and lifecycle cases of the loads and the warehouse jobs (records made up for the tests)."""
 
+import re
 import uuid
 
 import pytest
@@ -11,6 +12,7 @@ from starforge.plans import quality
 from starforge.plans.warehouse import Warehouse
 from starforge.sources.delivery import Delivery
 from starforge.sources.json_load import load_json_auto, load_json_paths
+from starforge.streaming.incremental import stream_staging_events
 
 
 def _wh(spark, scratch):
@@ -162,17 +164,61 @@ def test_insert_binds_by_name(spark, scratch):
     assert [tuple(r) for r in wh.table("users").collect()] == [(5, "Fi", "L", "F", "paid")] * 2
 
 
+def test_streamed_rows_join_batch_rows(spark, scratch):
+    log_root, _ = write_delivery(scratch)
+    wh = _wh(spark, scratch)
+    wh.create_table("staging_events")
+    batch = load_json_paths(_lines(spark, EVENT_LINES), _paths(spark))
+    wh.insert("staging_events", batch)
+    once = wh.count("staging_events")
+    for _ in range(2):  # the second run finds no new files
+        stream_staging_events(wh, log_root, JSONPATHS, f"{scratch}/progress", files_per_trigger=1).awaitTermination()
+        wh.refresh("staging_events")
+        assert wh.count("staging_events") == 2 * once
+    wh.insert("staging_events", batch)
+    assert wh.count("staging_events") == 3 * once
+    wh.reset()
+    assert wh.count("staging_events") == 0
+
+
+def test_table_that_breaks_a_rule_is_reported(spark, scratch):
+    anon = '{"page":"NextSong","userId":"","song":"Alpha","artist":"Ann Trio","length":200,"ts":1541289600000}'
+    song = '{"song_id":"S1","artist_id":"A1","title":"Alpha","artist_name":"Ann Trio","duration":200}'
+    docs = spark.createDataFrame([("a.json", song)], "file_path string, body string")
+    for table, rows in (("log_lines", _lines(spark, [anon])), ("song_docs", docs), ("log_jsonpaths", _paths(spark))):
+        rows.write.parquet(f"{scratch}/{table}.parquet")
+    with pytest.warns(UserWarning, match="songplays was not written"):
+        report = jobs.enforce_not_null(spark, scratch)
+    assert [tuple(r) for r in report.where("violations > 0").collect()] == [("songplays", "user_id", 1)]
+
+
+def test_hot_user_is_combined_before_the_shuffle(spark, scratch):
+    log_root, song_root = write_delivery(scratch)
+    wh = _wh(spark, scratch)
+    wh.full_refresh(Delivery.from_files(spark, log_root, song_root, JSONPATHS))
+    plays = wh.unbucketed("songplays")
+    assert plays.exceptAll(wh.table("songplays")).isEmpty() and plays.count() == wh.count("songplays")
+    plan = plays.groupBy("user_id").count()._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" in plan and "partial_count" in plan
+
+
 def test_songs_layout_sorted_within_buckets(spark, scratch):
     log_root, song_root = write_delivery(scratch)
     wh = _wh(spark, scratch)
     wh.full_refresh(Delivery.from_files(spark, log_root, song_root, JSONPATHS))
-    ordered = wh.table("songs").select("song_id", F.input_file_name().alias("f")).collect()
-    by_file = {}
-    for r in ordered:
-        by_file.setdefault(r.f, []).append(r.song_id)
-    assert all(v == sorted(v) for v in by_file.values())
-    users = [r.user_id for r in wh.table("users").collect()]
-    assert users == sorted(users)
+
+    def in_order(table, key, group):
+        """Whether keys ascend over the files of each group, taken by name: Spark may read them in another order."""
+        files = {}
+        for name, value in wh.table(table).select(F.input_file_name(), key).collect():
+            files.setdefault(name, []).append(value)
+        groups = {}
+        for name in sorted(files):
+            groups.setdefault(group(name), []).extend(files[name])
+        return all(keys == sorted(keys) for keys in groups.values())
+
+    assert in_order("songs", "song_id", lambda name: re.search(r"_(\d{5})\.", name)[1])
+    assert in_order("users", "user_id", lambda name: "all") and in_order("artists", "artist_id", lambda name: "all")
 
 
 @pytest.mark.parametrize("name", ["scan_table", "distinct_rows", "build_songs", "build_artists"])
