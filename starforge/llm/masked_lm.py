@@ -2,7 +2,8 @@
 
 Words fall into hashed classes of 64 by 64. A window network reads the two words on either side of a
 masked one and predicts its class in two steps. Training passes over all documents: every task starts
-from the shared weights, learns from a fresh sixteenth of its own words, and the weights are averaged.
+from the shared weights, learns from its own words, and the weights are averaged. Each pass masks the
+words that the others leave, so every word of every document is predicted once.
 """
 
 from __future__ import annotations
@@ -17,8 +18,6 @@ from starforge.llm import textarrays
 
 #: Width of the network, values of each half of a word's class, words in a batch, training passes.
 WIDTH, HALF, BATCH, PASSES = 32, 64, 4096, 2
-#: One word in so many is masked in each training pass.
-MASKED = 16
 
 _SIDES = (-2, -1, 1, 2)
 _SHAPES = {"words": (HALF * HALF + 1, WIDTH), "sides": (4, WIDTH), "bias": (WIDTH,), "high": (WIDTH + 1, HALF), "given": (HALF, WIDTH), "low": (WIDTH + 1, HALF)}
@@ -55,7 +54,7 @@ def word_classes(text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
 def _softmax(x: np.ndarray) -> np.ndarray:
     x -= x.max(1, keepdims=True)
     np.exp(x, out=x)
-    x /= x.sum(1, keepdims=True)
+    x /= x @ np.ones((x.shape[1], 1), x.dtype)
     return x
 
 
@@ -69,7 +68,7 @@ class Network:
 
     def forward(self, classes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
         around = classes[at[:, None] + np.array(_SIDES)]
-        seen = self.w["words"][around]
+        seen = np.take(self.w["words"], around, axis=0)
         hidden = np.tanh(np.einsum("bsw,sw->bw", seen, self.w["sides"]) + self.w["bias"])
         high, low = classes[at] // HALF, classes[at] % HALF
         both = hidden + self.w["given"][high]
@@ -91,16 +90,18 @@ class Network:
         g_low[rows, low] -= 1
         g_both = g_low @ self.w["low"][:-1].T
         g_sum = (g_both + g_high @ self.w["high"][:-1].T) * (1 - hidden * hidden)
-        given = np.zeros_like(self.w["given"])
-        np.add.at(given, high, g_both)
+        chosen = np.zeros((HALF, len(at)), np.float32)
+        chosen[high, rows] = 1
         steps = {
-            "sides": np.einsum("bsw,bw->sw", seen, g_sum), "bias": g_sum.sum(0), "given": given,
+            "sides": np.einsum("bsw,bw->sw", seen, g_sum), "bias": g_sum.sum(0), "given": chosen @ g_both,
             "high": np.vstack((hidden.T @ g_high, g_high.sum(0))), "low": np.vstack((both.T @ g_low, g_low.sum(0))),
         }
         words = around.ravel()
-        order = np.argsort(words, kind="stable")
+        order = np.argsort(words.astype(np.uint16), kind="stable")
         used, first = np.unique(words[order], return_index=True)
-        slopes = np.add.reduceat((g_sum[:, None, :] * self.w["sides"]).reshape(-1, WIDTH)[order], first)
+        # Long rows, one for each value of the network, add up faster than many short ones.
+        shares = (np.ascontiguousarray(g_sum.T)[:, :, None] * self.w["sides"].T[:, None, :]).reshape(WIDTH, -1)
+        slopes = np.add.reduceat(np.take(shares, order, axis=1), first, axis=1).T
         for name, slope in steps.items():
             slope /= len(at)
             self.squares[name] += slope * slope
@@ -115,8 +116,14 @@ def _positions(first: np.ndarray) -> np.ndarray:
     return np.arange(first[-1]) + 4 * (np.repeat(np.arange(len(first) - 1), np.diff(first)) + 1)
 
 
+def _masked(first: np.ndarray, turn: int) -> np.ndarray:
+    """Where the words stand that training pass ``turn`` predicts: one in ``PASSES`` of each text."""
+    place = np.arange(first[-1]) - np.repeat(first[:-1], np.diff(first))
+    return _positions(first)[place % PASSES == turn]
+
+
 def train(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """Weights learnt from all of ``docs``. An empty table gives the first weights."""
+    """Weights learnt from every word of ``docs``. An empty table gives the first weights."""
     flat = first_weights()
     for turn in range(PASSES):
         sent = docs.sparkSession.sparkContext.broadcast(flat)
@@ -127,7 +134,7 @@ def train(docs: DataFrame, text: str = "text") -> np.ndarray:
             for batch in batches:
                 for _, data, offsets in textarrays.byte_slices(batch.column(0)):
                     classes, first = word_classes(data, offsets)
-                    at = _positions(first)[turn::MASKED]
+                    at = _masked(first, turn)
                     for i in range(0, len(at), BATCH):
                         network.learn(classes, at[i : i + BATCH])
                     seen += len(at)

@@ -115,6 +115,13 @@ def test_word_order_matters_to_the_language_model(spark):
     assert rows[1].log_likelihood > rows[2].log_likelihood and rows[3].mean_log_likelihood is None
 
 
+def test_every_word_is_learnt(spark):
+    line = " ".join(WORDS[:16])
+    docs = spark.createDataFrame([(1, " ".join([line] * 20))] * 1000, "doc_id long, text string").coalesce(1)
+    # A word that is never predicted in training is less likely than one of all classes at random.
+    assert masked_lm.score(docs.limit(1), masked_lm.train(docs)).first().mean_log_likelihood > -2
+
+
 def test_neighbours_match_all_distances(spark):
     points = np.random.default_rng(2).normal(size=(300, 16))
     rows = [(i, p.tolist()) for i, p in enumerate(points)] + [(900, None), (901, [0.0] * 16), (902, [float("nan")] * 16), (903, [1.0])]
