@@ -72,6 +72,8 @@ def _expand(length: int):
     """Find the repeated strings in fragments that arrive sorted by tile."""
 
     def search(table: pa.Table) -> pa.RecordBatch:
+        # Tiles of one anchor share fragments, which must not repeat themselves when searched together.
+        table = table.take(pa.array(np.unique(table["content"].to_numpy(), return_index=True)[1]))
         _, text, offsets = next(textarrays.byte_slices(table["text"], 1 << 62))
         starts = repeated_starts(text, offsets, length)
         edge = np.flatnonzero(np.diff(np.concatenate(([False], starts, [False])).astype(np.int8)))

@@ -75,6 +75,14 @@ def test_repeated_text_is_removed(docs):
     assert 0 <= left[1][1] - left[1][0] - shared < 12 and 0 <= left[2][1] - left[2][0] - shared < 12
 
 
+def test_text_around_a_common_phrase_is_kept(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "TILE", 8)
+    phrase = "".join(map(chr, np.random.default_rng(3).integers(97, 123, 150)))
+    rows = [(i, f"{prose(i, 40)} {i} {phrase} {i} {prose(i + 1000, 40)}") for i in range(60)]
+    left = repeated_text.remove_repeated(spark.createDataFrame(rows, "doc_id long, text string").repartition(1)).collect()
+    assert len(left) == 60 and all(bytes(r.kept).decode() == r.text for r in left)
+
+
 def test_packing_and_token_files_keep_every_id(spark, docs, scratch):
     folder = os.environ["TOKENIZER_DIR"]
     from tokenizers import Tokenizer
