@@ -2,7 +2,7 @@
 
 Every string of the given length is filed under the rarest-looking piece of text within it, its
 anchor: the piece with the smallest hash. Equal strings have equal anchors, so only fragments of text
-around one anchor have to meet. They are sent to tasks of bounded size, which find the repeated
+around one anchor have to meet. Long fragments are cut into overlapping parts. They are sent to tasks of bounded size, which find the repeated
 strings by interval expansion on a Burrows-Wheeler transform.
 """
 
@@ -18,15 +18,18 @@ from starforge.llm import textarrays
 from starforge.llm.stages import broadcast_if_small, by_tile, stored
 from starforge.llm.suffixes import repeated_starts
 
-#: Bytes of an anchor, fragments of one anchor that meet at once, and bytes searched together.
-ANCHOR, TILE, TOGETHER = 64, 2048, 1 << 19
+#: Bytes of an anchor, bytes of one anchor's fragments in a block, and bytes searched together.
+ANCHOR, TILE, TOGETHER = 64, 1 << 19, 1 << 19
+#: Most strings that start in one fragment.
+STARTS = 1 << 14
 
 
 def fragments(text: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(anchor, start, end, again) of the pieces of text whose strings of ``length`` bytes share an anchor.
 
     Every string that lies within one text is in exactly one piece. ``again`` tells whether the anchor
-    occurs more than once in the piece, which can then hold a string twice.
+    occurs more than once in the piece, which can then hold a string twice. Text that repeats itself at
+    short distance has one anchor throughout; it is cut into pieces of ``STARTS`` strings.
     """
     anchor = min(ANCHOR, length)
     if len(text) < length:
@@ -51,7 +54,10 @@ def fragments(text: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
     seen = np.concatenate(([0], np.cumsum(hashes[: len(least)] == least)))
     after = hashes[last[:, None] + np.arange(span - 1)] == least[begin][:, None]
     again = seen[last] - seen[begin] + after.sum(1) > 1
-    return least[begin], begin, last - 1 + length, again
+    parts = -(-(last - begin) // STARTS)
+    run = np.repeat(np.arange(len(begin)), parts)
+    start = begin[run] + STARTS * (np.arange(len(run)) - (np.cumsum(parts) - parts)[run])
+    return least[start], start, np.minimum(start + STARTS, last[run]) - 1 + length, again[run]
 
 
 def _find(length: int):
@@ -105,8 +111,8 @@ def repeated_spans(docs: DataFrame, length: int = 200, key: str = "doc_id", text
     kinds = stored(kinds, "distinct-fragments")
 
     differ = kinds.where("differ")
-    hot = differ.groupBy("anchor").agg(F.count("*").alias("kinds")).where(F.col("kinds") > TILE)
-    blocks = F.coalesce(F.ceil(F.col("kinds") / TILE), F.lit(1).cast("long"))
+    hot = differ.groupBy("anchor").agg(F.sum(F.col("at.size") + 1).alias("bytes")).where(F.col("bytes") > TILE)
+    blocks = F.coalesce(F.ceil(F.col("bytes") / TILE), F.lit(1).cast("long"))
     own = F.pmod(F.xxhash64("content", F.lit(5)), blocks)
     # Fragments of a very common anchor meet block by block, each pair of blocks in a tile of its own.
     tiles = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: F.xxhash64("anchor", F.least(own, other), F.greatest(own, other)))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import numpy as np
 
 
-#: Symbols in one call, zeros included: a pair of ranks and a position must fit 64 bits.
+#: Symbols, zeros included, up to which a pair of ranks and a position fit 64 bits and are sorted as one.
 MOST = (1 << 21) - 1
 
 
@@ -19,11 +19,10 @@ def suffix_order(text: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarr
     """Sort all suffixes of the texts by their first ``length`` symbols, equal ones by position.
 
     ``text`` has a zero after each text and nowhere else; ``offsets`` says where the texts start.
-    Each pass doubles the depth by sorting pairs of ranks with the position in the low bits.
+    Each pass doubles the depth by sorting pairs of ranks with the position in the low bits, or, where
+    these do not fit, by a slower sort that keeps equal pairs in order.
     """
     n = len(text)
-    if n > MOST:
-        raise ValueError(f"{n} symbols are more than {MOST}")
     left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(n)  # symbols to the end of the text
     place = np.uint64(max(n - 1, 1).bit_length())
     lowest = (np.uint64(1) << place) - np.uint64(1)
@@ -43,11 +42,15 @@ def suffix_order(text: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarr
     for k in range(1, depth):
         key = (key << width) | ahead(symbols, k)
     while True:
-        mixed = np.sort((key << place) | positions)
-        order = (mixed & lowest).astype(np.int64)
+        if n > MOST:
+            order = np.argsort(key, kind="stable")
+            mixed = key[order]
+        else:
+            mixed = np.sort((key << place) | positions)
+            order = (mixed & lowest).astype(np.int64)
+            mixed >>= place
         if depth >= length:
             return order
-        mixed >>= place
         rank = np.empty(n, np.uint64)
         rank[order] = np.cumsum(np.concatenate(([True], mixed[1:] != mixed[:-1])), dtype=np.uint64)
         key = (rank - np.uint64(1)) * np.uint64(n + 1) + ahead(rank, depth)

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starforge.llm import decontaminate, masked_lm, neighbours, packing, rangecoder, repeated_text, token_files, toxicity, url_filter, warc
+from starforge.llm import decontaminate, masked_lm, neighbours, packing, rangecoder, repeated_text, suffixes, token_files, toxicity, url_filter, warc
 from starforge.llm.suffixes import repeated_starts
 
 WORDS = [f"word{i}" for i in range(50)]
@@ -58,7 +58,9 @@ def test_benchmark_windows(spark, docs):
     assert rows[1].n_words == 140 and rows[2]["items"] == ["1"] and rows[5]["items"] == ["3"]
 
 
-def test_repeated_strings_match_counts():
+@pytest.mark.parametrize("most", [suffixes.MOST, 10])
+def test_repeated_strings_match_counts(monkeypatch, most):
+    monkeypatch.setattr(suffixes, "MOST", most)
     rng = np.random.default_rng(0)
     for case in range(60):
         length, texts = int(rng.integers(1, 9)), [bytes(rng.choice([0, 97, 255], rng.integers(0, 40)).astype(np.uint8)) for _ in range(5)]
@@ -75,8 +77,15 @@ def test_repeated_text_is_removed(docs):
     assert 0 <= left[1][1] - left[1][0] - shared < 12 and 0 <= left[2][1] - left[2][0] - shared < 12
 
 
+def test_long_monotonous_text_is_removed(spark):
+    line = prose(4, 20)[:100] + "\n"
+    rows = [(1, "a" * 2_500_000 + prose(5, 100)), (2, prose(6, 100) + line * 25_000)]
+    left = {r.doc_id: bytes(r.kept).decode() for r in repeated_text.remove_repeated(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert left == {1: prose(5, 100), 2: prose(6, 100)}
+
+
 def test_text_around_a_common_phrase_is_kept(spark, monkeypatch):
-    monkeypatch.setattr(repeated_text, "TILE", 8)
+    monkeypatch.setattr(repeated_text, "TILE", 2048)
     phrase = "".join(map(chr, np.random.default_rng(3).integers(97, 123, 150)))
     rows = [(i, f"{prose(i, 40)} {i} {phrase} {i} {prose(i + 1000, 40)}") for i in range(60)]
     left = repeated_text.remove_repeated(spark.createDataFrame(rows, "doc_id long, text string").repartition(1)).collect()
