@@ -85,11 +85,11 @@ def _unpack(data: memoryview, at: int) -> tuple[bytes, int] | None:
 
 def _parse(raw: bytes | memoryview) -> tuple[dict[str, str], int, int] | None:
     """(headers, where the block starts, where the record ends) if a record starts here."""
-    start = bytes(raw[: 1 << 16])
-    end = start.find(b"\r\n\r\n")
-    if not re.match(rb"WARC/\d\.\d\r\n", start) or end < 0:
+    blank = re.compile(rb"\r\n\r\n").search(raw) if re.match(rb"WARC/\d\.\d\r\n", raw) else None
+    if not blank:
         return None
-    lines = start[:end].decode("utf-8", "replace").split("\r\n")[1:]
+    end = blank.start()
+    lines = bytes(raw[:end]).decode("utf-8", "replace").split("\r\n")[1:]
     headers = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
     if not re.fullmatch(r"\d+", headers.get("content-length", "")):
         return None
@@ -99,10 +99,14 @@ def _parse(raw: bytes | memoryview) -> tuple[dict[str, str], int, int] | None:
 def _record(data: memoryview, at: int) -> tuple[dict, int] | None:
     """(record, next position) if a whole record that passes its checks starts at ``at``."""
     if data[at : at + 3] == _GZIP:
-        got = _unpack(data, at)
-        if not got or not (parsed := _parse(got[0])):
+        if not (got := _unpack(data, at)):
             return None
         raw, after = got
+        while not (parsed := _parse(raw)):
+            # Headers with a very long address can fill whole members.
+            if not raw.startswith(b"WARC/") or len(raw) % _MEMBER_BYTES or not (got := _unpack(data, after)):
+                return None
+            raw, after = raw + got[0], got[1]
         parts, size = [raw], len(raw)
         while size < parsed[2]:
             if not (got := _unpack(data, after)):
@@ -111,7 +115,7 @@ def _record(data: memoryview, at: int) -> tuple[dict, int] | None:
             size, after = size + len(got[0]), got[1]
         raw = b"".join(parts) if len(parts) > 1 else raw
     else:
-        if not (parsed := _parse(data[at : at + (1 << 16)])):
+        if not (parsed := _parse(data[at:])):
             return None
         raw, after = bytes(data[at : at + parsed[2]]), at + parsed[2]
     headers, start, end = parsed

@@ -33,6 +33,14 @@ def test_damaged_archive_gives_the_other_records():
     assert (found[1]["position"], found[1]["size"]) == (len(parts[0]), len(hurt))
 
 
+@pytest.mark.parametrize("size", [100_000, 17 << 20])
+def test_long_addresses_are_read_back(size):
+    uri = "data:text/html," + "x" * size
+    record = warc.warc_record("urn:page:1", uri, b"page", hashlib.sha256(b"page").hexdigest(), None)
+    for data in (record, warc._members(record)):
+        assert [(r.get("target_uri"), r.get("payload")) for r in warc.salvage(data * 2)] == [(uri, b"page")] * 2
+
+
 def test_archive_round_trip(spark, scratch):
     page = "<p>same</p>" * 20
     pages = spark.createDataFrame([(3, "http://a/ b", page), (2, None, page), (5, "x", None), (6, "y", "é")], "page_id long, url string, html string")
