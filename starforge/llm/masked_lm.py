@@ -1,7 +1,8 @@
 """Document scores from a small masked language model: each word is predicted from both sides.
 
 Words fall into hashed classes of 64 by 64. A window network reads the two words on either side of a
-masked one and predicts its class in two steps. Training passes over all documents: every task starts
+masked one and predicts its class in two steps; the word's share of its class comes from a table of how
+often each word occurs, which stays distributed and is joined to the texts. Training passes over all documents: every task starts
 from the shared weights, learns from its own words, and the weights are averaged. Each pass masks the
 words that the others leave, so every word of every document is predicted once.
 """
@@ -9,12 +10,15 @@ words that the others leave, so every word of every document is predicted once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from starforge.llm import textarrays
+from starforge.llm.stages import stored
 
 #: Width of the network, values of each half of a word's class, words in a batch, training passes.
 WIDTH, HALF, BATCH, PASSES = 32, 64, 4096, 2
@@ -26,6 +30,14 @@ _SEPARATORS = np.ones(256, bool)
 _SEPARATORS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
 
 
+class Model(NamedTuple):
+    """The network's weights, (word, n) for every word by its hash, and the sum of n in each class."""
+
+    weights: np.ndarray
+    words: DataFrame
+    totals: np.ndarray
+
+
 def _views(flat: np.ndarray) -> dict[str, np.ndarray]:
     out, at = {}, 0
     for name, shape in _SHAPES.items():
@@ -41,14 +53,14 @@ def first_weights() -> np.ndarray:
     return flat
 
 
-def word_classes(text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(classes, cuts): text i has the classes from cuts[i] to cuts[i + 1], four after each text being none."""
+def word_classes(text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(classes, cuts, hashes): text i has the words from cuts[i] to cuts[i + 1]; their classes stand apart by four of none."""
     begin, end, first = textarrays.words(text, offsets, _SEPARATORS)
     hashes = textarrays.span_hashes(text, begin, end, textarrays.BYTE_VALUES[textarrays.lower_case()])
     spaced = np.full(len(begin) + 4 * len(offsets), HALF * HALF, np.int64)
     shift = 4 * (np.repeat(np.arange(len(offsets) - 1), np.diff(first)) + 1)
     spaced[np.arange(len(begin)) + shift] = (hashes >> np.uint64(52)).astype(np.int64)
-    return spaced, first
+    return spaced, first, hashes
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -122,8 +134,24 @@ def _masked(first: np.ndarray, turn: int) -> np.ndarray:
     return _positions(first)[place % PASSES == turn]
 
 
-def train(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """Weights learnt from every word of ``docs``. An empty table gives the first weights."""
+def count_words(docs: DataFrame, text: str = "text") -> tuple[DataFrame, np.ndarray]:
+    """How often each word occurs in ``docs``, as a stored table, and how often words of each class do."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, offsets in textarrays.byte_slices(batch.column(0)):
+                words, n = np.unique(word_classes(data, offsets)[2], return_counts=True)
+                yield pa.record_batch([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
+
+    words = stored(docs.select(text).mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    totals = np.zeros(HALF * HALF)
+    for kind, n in words.groupBy(F.shiftrightunsigned("word", 52)).agg(F.sum("n")).collect():
+        totals[kind] = n
+    return words, totals
+
+
+def train(docs: DataFrame, text: str = "text") -> Model:
+    """A model learnt from every word of ``docs``. An empty table gives the first weights."""
     flat = first_weights()
     for turn in range(PASSES):
         sent = docs.sparkSession.sparkContext.broadcast(flat)
@@ -133,7 +161,7 @@ def train(docs: DataFrame, text: str = "text") -> np.ndarray:
             network = Network(own)
             for batch in batches:
                 for _, data, offsets in textarrays.byte_slices(batch.column(0)):
-                    classes, first = word_classes(data, offsets)
+                    classes, first, _ = word_classes(data, offsets)
                     at = _masked(first, turn)
                     for i in range(0, len(at), BATCH):
                         network.learn(classes, at[i : i + BATCH])
@@ -151,28 +179,48 @@ def train(docs: DataFrame, text: str = "text") -> np.ndarray:
         parts = dict(learnt.groupBy("part").applyInArrow(mean, "part int, weights binary").collect())
         if parts:
             flat = np.concatenate([np.frombuffer(parts[i], np.float32) for i in range(16)])
-    return flat
+    return Model(flat, *count_words(docs, text))
 
 
-def score(docs: DataFrame, weights: np.ndarray, key: str = "doc_id", text: str = "text") -> DataFrame:
+def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, n_words, log_likelihood, mean_log_likelihood) for every document.
 
     ``log_likelihood`` sums the log-probability of every word of the whole text, each given the words
-    around it. Texts without words, null ones too, have 0 and a null mean. Repeated rows are scored
-    alike; other columns are left out.
+    around it. Within its class a word is as likely as it is frequent; all words that the model has not
+    seen count as one that occurred once. Texts without words, null ones too, have 0 and a null mean.
+    Repeated rows are scored alike; other columns are left out.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(weights)
+    sent = docs.sparkSession.sparkContext.broadcast((model.weights, np.log(model.totals + 1)))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network = Network(sent.value.copy())
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, totals = sent.value
+        network, piece = Network(weights.copy()), TaskContext.get().partitionId() << 32
         for batch in batches:
             for rows, data, offsets in textarrays.byte_slices(batch.column(1)):
-                classes, first = word_classes(data, offsets)
+                classes, first, hashes = word_classes(data, offsets)
                 at = _positions(first)
                 found = [network.log_probabilities(classes, at[i : i + BATCH]) for i in range(0, len(at), BATCH)]
-                total = np.concatenate(([0.0], np.cumsum(np.concatenate(found), dtype=float))) if found else np.zeros(1)
-                yield pa.record_batch([batch.column(0).slice(rows.start, len(offsets) - 1), pa.array(np.diff(first)), pa.array(np.diff(total[first]))], ["key", "n_words", "log_likelihood"])
+                total = np.concatenate(([0.0], np.cumsum(np.concatenate(found) - totals[classes[at]], dtype=float))) if found else np.zeros(1)
+                words, place = np.unique(hashes, return_inverse=True)
+                one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+                columns = [one(batch.column(0).slice(rows.start, len(offsets) - 1)), one(pa.array(np.diff(first))), one(pa.array(np.diff(total[first]))), one(pa.array(words.view(np.int64)))]
+                yield pa.record_batch([pa.array([piece]), *columns, pa.array([place.astype(np.int32).tobytes()], pa.binary())], ["piece", "keys", "n_words", "likelihoods", "words", "places"])
+                piece += 1
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                keys, n_words, likelihoods, places, counts = (batch[name].slice(i, 1) for name in ("keys", "n_words", "likelihoods", "places", "counts"))
+                n, place, seen = n_words.flatten(), np.frombuffer(places[0].as_py(), np.int32), counts.flatten()
+                logs = np.zeros(place.max(initial=-1) + 1)
+                logs[seen.field("place").to_numpy()] = np.log(seen.field("n").to_numpy())
+                total = np.concatenate(([0.0], np.cumsum(logs[place])))[np.concatenate(([0], np.cumsum(n.to_numpy())))]
+                yield pa.record_batch([keys.flatten(), n, pa.array(likelihoods.flatten().to_numpy() + np.diff(total))], ["key", "n_words", "log_likelihood"])
 
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    scored = source.mapInArrow(run, f"key {source.schema['key'].dataType.simpleString()}, n_words long, log_likelihood double")
+    kind = source.schema["key"].dataType.simpleString()
+    # Texts are handled in pieces, so that each word is looked up once for many of them.
+    pieces = stored(source.mapInArrow(predict, f"piece long, keys array<{kind}>, n_words array<long>, likelihoods array<double>, words array<long>, places binary"), "predicted-words")
+    counts = pieces.select("piece", F.posexplode("words").alias("place", "word")).join(model.words, "word").groupBy("piece").agg(F.collect_list(F.struct("place", "n")).alias("counts"))
+    scored = pieces.drop("words").join(counts, "piece", "left").mapInArrow(add, f"key {kind}, n_words long, log_likelihood double")
     return scored.select(F.col("key").alias(key), "n_words", "log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")).alias("mean_log_likelihood"))

@@ -147,6 +147,17 @@ def test_every_word_is_learnt(spark):
     assert masked_lm.score(docs.limit(1), masked_lm.train(docs)).first().mean_log_likelihood > -2
 
 
+def test_rare_words_are_less_likely_than_common_ones_of_their_class(spark):
+    words = [f"w{i}" for i in range(300)]
+    data = np.frombuffer("".join(words).encode(), np.uint8)
+    found = masked_lm.word_classes(data, np.cumsum([0, *map(len, words)]))
+    classes = found[0][masked_lm._positions(found[1])].tolist()
+    common, rare = next((a, b) for i, a in enumerate(words) for j, b in enumerate(words[:i]) if classes[i] == classes[j])
+    docs = spark.createDataFrame([(1, common), (2, rare), (3, f"{common} " * 29), (4, None)], "doc_id long, text string")
+    rows = {r.doc_id: r.log_likelihood for r in masked_lm.score(docs, masked_lm.train(docs)).collect()}
+    assert rows[1] - rows[2] == pytest.approx(np.log(30)) and rows[4] == 0
+
+
 def test_neighbours_match_all_distances(spark):
     points = np.random.default_rng(2).normal(size=(300, 16))
     rows = [(i, p.tolist()) for i, p in enumerate(points)] + [(900, None), (901, [0.0] * 16), (902, [float("nan")] * 16), (903, [1.0])]
@@ -161,6 +172,7 @@ def test_empty_tables(spark, scratch):
     path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
     assert packing.pack(none, path).count() == 0 and repeated_text.remove_repeated(none).count() == 0
     assert toxicity.score(none, toxicity.fit(none.selectExpr("*", "1 as toxic"))).count() == 0
+    assert masked_lm.score(none, masked_lm.train(none)).count() == 0
     assert decontaminate.contamination(none, none.withColumnRenamed("doc_id", "item_id")).count() == 0
     token_files.write_tokens(none, f"{scratch}/t", path, 1)
     assert token_files.read_tokens(spark, f"{scratch}/t").count() == 0
