@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from starforge.llm import decontaminate, jaccard_join, masked_lm, neighbours, packing, repeated_text, token_files, toxicity, url_filter, warc
+from starforge.llm import byte_pairs, decontaminate, jaccard_join, lexical_search, manifest, masked_lm, neighbours, packing, repeated_text, token_files, toxicity, url_filter, warc
+from starforge.llm.stages import stored
 from starforge.session import fresh_dir
 
 #: Rules of the url filter job: what is judged, and how.
@@ -97,3 +98,29 @@ def store_tokens(spark: SparkSession, folder: str) -> DataFrame:
     path = fresh_dir(spark, "tokens")
     token_files.write_tokens(table(spark, folder, "documents"), path, tokenizer_file("word_bpe_49k.json"), end_id=1)
     return token_files.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def encode_byte_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document by ranks of byte pairs, decode the ids and report digests of both."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    encoded = byte_pairs.encode(table(spark, folder, "documents"), ranks)
+    decoded = byte_pairs.decode(encoded.withColumn("ids_sha256", F.sha2("ids", 256)), ranks)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def search_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the twenty documents that match each benchmark item best."""
+    return lexical_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def prove_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Put every document in a manifest and check its proof, a seventh of them with a changed length."""
+    docs = table(spark, folder, "documents")
+    row = lambda n_chars: manifest.leaf(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+    changed = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    claimed = F.when(changed, row(F.col("n_chars") + 1))
+    leaves = stored(docs.select("doc_id", "lang", row(F.col("n_chars")).alias("leaf"), claimed.alias("claimed")), "leaves")
+    proofs = manifest.manifest(leaves, "doc_id", "lang")
+    siblings = F.array_join(F.transform("siblings", lambda s: F.concat(s["before"], s["after"])), "")
+    proven = proofs.withColumn("folded_root", manifest.fold(F.coalesce("claimed", "leaf"), F.col("siblings")))
+    return proven.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
