@@ -1,6 +1,6 @@
 """Column expressions built only from ``pyspark.sql.functions`` (JVM-side, codegen friendly)."""
 
-from starforge.functions.coerce import coerce_text, json_text
+from starforge.functions.coerce import plain_number, whole_number
 from starforge.functions.timeparts import (
     calendar_fields,
     epoch_ms_to_timestamp,
@@ -13,6 +13,6 @@ from starforge.functions.timeparts import (
 )
 
 __all__ = [
-    "calendar_fields", "coerce_text", "epoch_ms_to_timestamp", "extract_day", "extract_hour",
-    "extract_month", "extract_week", "extract_weekday", "extract_year", "json_text",
+    "calendar_fields", "epoch_ms_to_timestamp", "extract_day", "extract_hour", "extract_month",
+    "extract_week", "extract_weekday", "extract_year", "plain_number", "whole_number",
 ]

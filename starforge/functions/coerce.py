@@ -1,17 +1,12 @@
-"""Strict conversion of JSON values to staging types.
+"""Conversion of JSON values to staging types, with failures as values.
 
-Values are first read as text (``variant_get(..., 'string')`` renders numbers in full), then
-converted. Rules:
+Values arrive as text. An empty text is NULL for every numeric type; any other must be spelled exactly
+like a JSON number, whether it was one or a string. Integers take whole numbers in range, however
+spelled (``3``, ``3.0``, ``3E0``). ``DECIMAL(18,0)`` drops the fraction, toward zero. Numbers stay text
+until they are whole, so no digit passes through a floating-point value or is rounded.
 
-* an empty string is NULL for every non-string type; strings are kept exactly;
-* integers accept a JSON number or a string holding one; ``3.0`` and ``3E2`` are integral and
-  accepted, a value with a fraction or out of range does not convert;
-* ``DECIMAL(18,0)`` drops the fraction, truncating toward zero, with exponent notation read
-  exactly (text goes through ``DECIMAL(38,18)``, never through a double);
-* a value that does not convert raises an error, which fails the whole job.
-
-The common case (a plain integer) takes the cheap ``try_cast`` path; only other spellings go
-through the exact decimal path, and ``coalesce`` evaluates it lazily.
+``plain_number`` and ``whole_number`` are two steps: used in projections of their own, each text is
+examined once.
 """
 
 from __future__ import annotations
@@ -20,69 +15,37 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_WIDE = T.DecimalType(38, 18)
-
-
-def json_text(variant: Column, path: str) -> Column:
-    """The value at a JSONPath as text; absent keys and JSON null give NULL."""
-    return F.variant_get(variant, path, "string")
-
-
-def _fail(what: str, text: Column) -> Column:
-    return F.raise_error(F.concat(F.lit(f"cannot convert {what}: '"), text, F.lit("'")))
-
-
-def _exact_decimal(text: Column, what: str) -> Column:
-    return F.coalesce(text.try_cast(_WIDE), _fail(what, text))
-
-
-def _whole_part(text: Column) -> Column:
-    """Plain decimals without their fraction, which a cast would round; other spellings as they are."""
-    return F.regexp_replace(text, r"^([+-]?\d+)\.\d+$", "$1")
-
+_PLAIN = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?$"
+_SCIENTIFIC = r"^(-?)(0|[1-9][0-9]*)(?:\.([0-9]+))?[eE]\+?(-?[0-9]+)$"
+# A shift by more places than this leaves the range of every type, or nothing but a fraction.
+_MOST_PLACES = 1000
 
-def _truncate(d: Column) -> Column:
-    return F.when(d >= 0, F.floor(d)).otherwise(F.ceil(d))
 
+def is_number(dtype: T.DataType) -> bool:
+    return isinstance(dtype, (T.IntegerType, T.LongType, T.DecimalType))
 
-def widen(text: Column, dtype: T.DataType, what: str = "value") -> Column:
-    """First step of ``coerce_text``: whole-number decimals stay at DECIMAL(38,18) here.
 
-    Loads project ``widen`` and ``finish`` in separate steps so each JSON value is converted
-    once; Catalyst keeps such projections apart rather than repeat a costly expression.
-    """
-    if isinstance(dtype, T.DecimalType) and dtype.scale == 0:
-        t = F.nullif(text, F.lit(""))
-        return F.when(t.isNull(), F.lit(None).cast(_WIDE)).otherwise(_exact_decimal(_whole_part(t), what))
-    return coerce_text(text, dtype, what)
+def _shifted(text: Column) -> Column:
+    """A number in exponent notation with its point moved to where the exponent says."""
+    sign, whole, fraction, exponent = (F.regexp_extract(text, _SCIENTIFIC, i) for i in range(1, 5))
+    far = F.when(exponent.startswith("-"), -_MOST_PLACES).otherwise(_MOST_PLACES)
+    places = F.greatest(F.lit(-_MOST_PLACES), F.least(F.lit(_MOST_PLACES), F.coalesce(exponent.try_cast("int"), far)))
+    point = F.length(whole) + places
+    digits = F.concat(whole, fraction)
+    padded = F.when(point > 0, F.rpad(digits, F.greatest(point, F.length(digits)), F.lit("0"))) \
+        .otherwise(F.concat(F.repeat(F.lit("0"), 1 - point), digits))
+    before = F.greatest(point, F.lit(1))
+    return F.concat(sign, F.substring(padded, F.lit(1), before), F.lit("."), F.substring(padded, before + 1, F.length(padded)))
 
 
-def finish(value: Column, dtype: T.DataType) -> Column:
-    """Second step of ``coerce_text``: truncate widened decimals toward zero."""
-    if isinstance(dtype, T.DecimalType) and dtype.scale == 0:
-        return _truncate(value).cast(dtype)
-    return value
+def plain_number(text: Column) -> Column:
+    """A JSON number as digits with at most a point; NULL for any other text."""
+    return F.when(text.rlike(_PLAIN), text).when(text.rlike(_SCIENTIFIC), _shifted(text))
 
 
-def coerce_text(text: Column, dtype: T.DataType, what: str = "value") -> Column:
-    """Convert JSON text to ``dtype`` under the rules above."""
-    if isinstance(dtype, T.StringType):
-        return text
-    t = F.nullif(text, F.lit(""))
-    if isinstance(dtype, (T.IntegerType, T.LongType)):
-        name = "int" if isinstance(dtype, T.IntegerType) else "bigint"
-        wide = _exact_decimal(t, what)
-        fraction = t.rlike(r"^[+-]?\d+\.\d*[1-9]\d*$")
-        integral = F.when((wide == F.floor(wide)) & ~fraction, wide.cast(dtype)).otherwise(_fail(what, t))
-        return F.when(t.isNull(), F.lit(None).cast(dtype)).otherwise(
-            F.coalesce(t.try_cast(name), integral)
-        )
+def whole_number(plain: Column, dtype: T.DataType) -> Column:
+    """The value of a plain number in a numeric staging type; NULL if it does not convert."""
+    whole = F.substring_index(plain, ".", 1).try_cast(dtype)
     if isinstance(dtype, T.DecimalType):
-        if dtype.scale != 0:
-            return F.when(t.isNull(), F.lit(None).cast(dtype)).otherwise(
-                _exact_decimal(t, what).cast(dtype)
-            )
-        return F.when(t.isNull(), F.lit(None).cast(dtype)).otherwise(
-            _truncate(_exact_decimal(_whole_part(t), what)).cast(dtype)
-        )
-    return F.when(t.isNull(), F.lit(None).cast(dtype)).otherwise(t.cast(dtype))
+        return whole
+    return F.when(~plain.rlike(r"\.0*[1-9]"), whole)

@@ -1,7 +1,8 @@
 """Runnable jobs: each takes a SparkSession and the folder of a raw delivery.
 
-The folder holds three Parquet tables: ``log_lines`` (the event log, one row per line),
-``song_docs`` (the catalogue, one row per file) and ``log_jsonpaths`` (the field mapping). Each job
+The folder holds Parquet tables: ``log_lines`` (the event log, one row per line), ``song_docs`` (the
+catalogue, one row per file) and ``log_jsonpaths`` (the field mapping). Some jobs read ``held_log_lines``
+(deliveries held back because of damaged lines) or ``past_events`` (typed events) instead. Each job
 reads them, works in a new warehouse under the session's shared folder (``spark.checkpoint.dir``)
 and returns a DataFrame. Jobs over staged rows first load the staging tables, as the load entry
 point does, so JSON is parsed once and later filters and projections reach a columnar scan. Jobs
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions import timeparts as tp
 from starforge.operators.graph import weighted_pagerank
-from starforge.plans import analytics, approx, audit, ml, quality, star
+from starforge.plans import analytics, approx, audit, behaviour, history, ml, quality, recovery, star
 from starforge.plans.warehouse import Warehouse
 from starforge.sources.delivery import Delivery
 from starforge.sources import json_load
@@ -94,6 +95,14 @@ def load_json_auto(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.table("staging_songs")
 
 
+def load_with_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-back deliveries loaded: sound lines staged, damaged ones set aside and listed with a reason."""
+    held = spark.read.parquet(f"{source_dir}/held_log_lines.parquet")
+    wh = Warehouse.fresh(spark, "staging")
+    damaged = wh.load_with_quarantine(held, delivery(spark, source_dir).log_jsonpaths)
+    return damaged.select("file_path", "line_no", "reason", "column_name")
+
+
 def coerce_to_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """Numeric event fields of each non-blank log line, converted to staging types."""
     return json_load.coerce_numeric_fields(delivery(spark, source_dir).log_lines)
@@ -329,6 +338,27 @@ def layout_sorted(spark: SparkSession, source_dir: str) -> DataFrame:
     return refreshed_warehouse(spark, source_dir).table("songs")
 
 
+def publish_plays_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One flat table of plays with their listener, song and artist details, stored by year and month."""
+    return refreshed_warehouse(spark, source_dir).publish_plays_mart()
+
+
+def users_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each user's attributes over time, with the period in which each version held."""
+    return history.users_history(_events(spark, source_dir))
+
+
+def plays_with_listener_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each play with the listener details that held at the time of the play."""
+    wh = refreshed_warehouse(spark, source_dir)
+    return history.plays_with_version(wh.unbucketed("songplays"), history.users_history(wh.table("staging_events")))
+
+
+def recover_unmatched_plays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The likely catalogue song of each song that was played but has no exact match."""
+    return recovery.recover_unmatched_plays(*_staged_pair(spark, source_dir))
+
+
 # ---- reports and analytics -------------------------------------------------------------------------
 
 def _over_fact(fn):
@@ -345,6 +375,7 @@ plays_by_level = _over_fact(analytics.plays_by_level)
 plays_per_hour = _over_fact(analytics.plays_per_hour)
 plays_per_weekday = _over_fact(analytics.plays_per_weekday)
 daily_active_users = _over_fact(analytics.daily_active_users)
+listener_retention = _over_fact(analytics.listener_retention)
 top_songs = _over_fact(analytics.top_songs)
 top_artists = _over_fact(analytics.top_artists)
 approx_top_songs = _over_fact(approx.approx_top_songs)
@@ -417,6 +448,27 @@ def artist_colisten_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     return weighted_pagerank(songplays, ["user_id", "session_id"], "artist_id")
 
 
+def trouble_before_logout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Logouts that follow trouble in the same session, with nothing liked in between."""
+    return behaviour.trouble_before_logout(spark.read.parquet(f"{source_dir}/past_events.parquet"))
+
+
+def frequent_song_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sequences of songs that many listeners play in the same order."""
+    return behaviour.frequent_song_sequences(spark.read.parquet(f"{source_dir}/past_events.parquet"))
+
+
+def archive_events_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The log rewritten by day of event, without repeats; events and late arrivals per day."""
+    d = delivery(spark, source_dir)
+    return Warehouse.fresh(spark, "archive").archive_events(d.log_lines, d.log_jsonpaths)
+
+
+def erase_cancelled_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users who cancelled removed from every table; rows before and removed per table."""
+    return refreshed_warehouse(spark, source_dir).erase_users(star.cancelled_users)
+
+
 def churn_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
     return ml.churn_prediction(_events(spark, source_dir))
 

@@ -8,7 +8,7 @@ Spark plans as a per-partition top-k followed by a single small merge.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.timeparts import epoch_ms_to_timestamp, extract_hour, extract_weekday
@@ -142,3 +142,21 @@ def session_lengths(events: DataFrame) -> DataFrame:
         (last - first).alias("duration_ms"),
         F.count(F.lit(1)).alias("events"),
     )
+
+
+def listener_retention(songplays: DataFrame) -> DataFrame:
+    """Weekly cohorts of new listeners: how many of each play in the weeks after their first play.
+
+    Weeks begin on Monday. A listener's plays shrink to the weeks with a play, combined in each task
+    before the only large shuffle; everything after it counts listeners, not plays.
+    """
+    week = F.to_date(F.date_trunc("week", "start_time"))
+    weeks = songplays.groupBy("user_id").agg(F.collect_set(week).alias("weeks"))
+    active = weeks.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
+    since = F.floor(F.date_diff("week", "cohort_week") / 7).cast("int")
+    counts = active.groupBy("cohort_week", since.alias("weeks_since")).agg(F.count(F.lit(1)).alias("listeners"))
+    # Every listener plays in the cohort's first week. One row per pair of weeks: small.
+    size = F.max(F.when(F.col("weeks_since") == 0, F.col("listeners"))).over(Window.partitionBy("cohort_week"))
+    return counts.withColumn("cohort_size", size).select(
+        "cohort_week", "weeks_since", "cohort_size", "listeners", (F.col("listeners") / F.col("cohort_size")).alias("retained"),
+    )

@@ -6,14 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starforge.functions.coerce import coerce_text, json_text
 from starforge.functions.timeparts import epoch_ms_to_timestamp
 from starforge.session import spread
-from starforge.sources.json_load import JSON_WHITESPACE, parse_objects
-
-# Day folders in a log path: .../YYYY/MM/DD/...
-DAY_FOLDER = r"(\d{4})/(\d{2})/(\d{2})/"
-
+from starforge.sources.json_load import all_sound, delivery_day, is_blank, nonblank_lines, parse_fields, trimmed
 
 def log_file_audit(log_lines: DataFrame) -> DataFrame:
     """Per file: lines, blank lines, events, min/max ts and events older than the day folder.
@@ -22,26 +17,16 @@ def log_file_audit(log_lines: DataFrame) -> DataFrame:
     year/month/day folders. Non-blank lines must be JSON objects (the job fails otherwise).
     """
     lines = spread(log_lines.select("file_path", "line"))
-    text = F.btrim("line", F.lit(JSON_WHITESPACE))
-    blank = F.col("line").rlike(r"^(?U)\s*$")
     # A blank line is read as an object without fields, so one pass serves both counts.
-    tagged = lines.withColumn("_blank", blank).withColumn("_text", F.when(F.col("_blank"), "{}").otherwise(text))
-    events = parse_objects(tagged, label=F.col("file_path")).select(
-        "file_path", "_blank",
-        coerce_text(json_text(F.col("_v"), "$[0].ts"), T.LongType(), "ts").alias("ts"),
-    )
-    folder_day = F.make_date(
-        F.regexp_extract("file_path", DAY_FOLDER, 1).try_cast("int"),
-        F.regexp_extract("file_path", DAY_FOLDER, 2).try_cast("int"),
-        F.regexp_extract("file_path", DAY_FOLDER, 3).try_cast("int"),
-    )
+    tagged = lines.withColumn("_blank", is_blank("line")).withColumn("_text", F.when(F.col("_blank"), "{}").otherwise(trimmed("line")))
+    events = all_sound(parse_fields(tagged, [("ts", "$.ts", T.LongType())], ["file_path", "_blank"], padded=True), ["file_path", "_blank", "ts"])
     return events.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if("_blank").alias("n_blank"),
         F.count_if(~F.col("_blank")).alias("n_events"),
         F.min("ts").alias("min_ts"),
         F.max("ts").alias("max_ts"),
-        F.count_if(F.to_date(epoch_ms_to_timestamp("ts")) < folder_day).alias("late_events"),
+        F.count_if(F.to_date(epoch_ms_to_timestamp("ts")) < delivery_day("file_path")).alias("late_events"),
     )
 
 
@@ -50,6 +35,6 @@ def repeated_log_lines(log_lines: DataFrame) -> DataFrame:
 
     One grouping by the text itself: copies in one task are combined before the only shuffle.
     """
-    lines = spread(log_lines.select("line")).select(F.btrim("line", F.lit(JSON_WHITESPACE)).alias("line"))
-    counts = lines.where(F.length("line") > 0).groupBy("line").agg(F.count(F.lit(1)).cast("long").alias("copies"))
+    lines = nonblank_lines(spread(log_lines.select("line"))).select(F.col("_text").alias("line"))
+    counts = lines.groupBy("line").agg(F.count(F.lit(1)).cast("long").alias("copies"))
     return counts.where(F.col("copies") > 1)

@@ -14,6 +14,7 @@ from starforge.functions.timeparts import calendar_fields, epoch_ms_to_timestamp
 from starforge.operators.keys import surrogate_key
 
 SONG_PLAY_PAGE = "NextSong"
+CANCELLED_PAGE = "Cancellation Confirmation"
 
 # Event column -> catalogue column; all three must be equal and non-NULL.
 MATCH_KEYS = [("song", "title"), ("artist", "artist_name"), ("length", "duration")]
@@ -34,6 +35,11 @@ def with_user(events: DataFrame) -> DataFrame:
     return events.where(F.col("userid").isNotNull())
 
 
+def cancelled_users(events: DataFrame) -> DataFrame:
+    """Ids of the users who confirmed their cancellation, each once."""
+    return with_user(events).where(F.col("page") == CANCELLED_PAGE).select("userid").distinct()
+
+
 def user_id_text(userid: str | Column = "userid") -> Column:
     """Integer user id as the decimal text the fact stores ('105', '-3')."""
     c = F.col(userid) if isinstance(userid, str) else userid

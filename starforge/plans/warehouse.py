@@ -29,19 +29,22 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from starforge.functions.timeparts import epoch_ms_to_timestamp
 from starforge.operators.keys import enforce_not_null
-from starforge.plans import star
-from starforge.session import fresh_dir
+from starforge.plans import mart, star
+from starforge.session import fresh_dir, shared_dir
 from starforge.sources.delivery import Delivery
-from starforge.sources.json_load import load_json_auto, load_json_paths
+from starforge.sources.json_load import delivery_day, load_json_auto, load_json_paths, parse_with_problems
 from starforge.tables import ALL_TABLES, SPECS, STAGING_TABLES, STAR_TABLES, TableSpec
 
-# Largest stored size (bytes, from file statistics) at which a replicated dimension is broadcast.
+# Largest size in memory (bytes) at which a dimension is sent whole to every worker.
 BROADCAST_LIMIT = 256 * 1024 * 1024
 # Ending of the names of tables that hold streamed rows.
 STREAMED = "_streamed"
@@ -76,19 +79,22 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
-    def create_table(self, name: str, if_not_exists: bool | None = None) -> None:
-        """Create an empty typed table with its layout; staging uses IF NOT EXISTS, the star not."""
+    def create_table(self, name: str, if_not_exists: bool | None = None, called: str | None = None) -> None:
+        """Create an empty typed table with its layout; staging uses IF NOT EXISTS, the star not.
+
+        ``called`` gives it another name than that of its spec.
+        """
         spec = SPECS[name]
         guard = spec.if_not_exists if if_not_exists is None else if_not_exists
         clauses = []
         if spec.partition_by:
-            clauses.append(f"PARTITIONED BY (`{spec.partition_by}`)")
+            clauses.append(f"PARTITIONED BY ({', '.join(f'`{c}`' for c in spec.partition_by)})")
         if spec.bucket_by:
             sort = f" SORTED BY (`{spec.sort_by}`)" if spec.sort_by else ""
             clauses.append(f"CLUSTERED BY (`{spec.bucket_by}`){sort} INTO {self.buckets} BUCKETS")
         where = f"{self.location}/{name}/{uuid.uuid4().hex[:12]}"
         self.spark.sql(
-            f"CREATE TABLE {'IF NOT EXISTS ' if guard else ''}{self.qualified(name)} "
+            f"CREATE TABLE {'IF NOT EXISTS ' if guard else ''}{self.qualified(called or name)} "
             f"({spec.ddl_columns()}) USING parquet {' '.join(clauses)} LOCATION '{where}'"
         )
 
@@ -151,16 +157,24 @@ class Warehouse:
         match = re.match(r"\s*(\d+) bytes", rows[0]["data_type"]) if rows else None
         return int(match.group(1)) if match else BROADCAST_LIMIT + 1
 
+    def memory_bytes(self, name: str) -> int:
+        """What a table's rows take in memory: eight bytes a value, and the bytes of its texts."""
+        fields = SPECS[name].schema.fields
+        texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in fields if isinstance(f.dataType, T.StringType)]
+        width = sum(texts, F.lit(8 * (len(fields) + 2))).cast("long")
+        return self.table(name).agg(F.coalesce(F.sum(width), F.lit(0))).first()[0]
+
+    def fits_in_memory(self, name: str) -> bool:
+        """Whether a table may be broadcast. Its rows are only measured if its files are small enough."""
+        return self.stored_bytes(name) <= BROADCAST_LIMIT and self.memory_bytes(name) <= BROADCAST_LIMIT
+
     def replicated(self, name: str) -> DataFrame:
-        """A dimension to join against: broadcast whole when its stored size is under the limit.
+        """A dimension to join against: broadcast whole when it is small enough in memory.
 
-        The size is read from file statistics before any data moves; above the limit (or for a
-        table not marked replicated) the planner's own strategy applies.
+        Above the limit (or for a table not marked replicated) the planner's own strategy applies.
         """
         df = self.table(name)
-        if SPECS[name].replicated and self.stored_bytes(name) <= BROADCAST_LIMIT:
-            return F.broadcast(df)
-        return df
+        return F.broadcast(df) if SPECS[name].replicated and self.fits_in_memory(name) else df
 
     def _laid_out(self, spec: TableSpec, df: DataFrame) -> DataFrame:
         if spec.bucket_by and spec.sort_by:
@@ -170,14 +184,17 @@ class Warehouse:
         if spec.bucket_by:
             return df.hint("rebalance", self.buckets, spec.bucket_by)
         if spec.partition_by:
-            return df.hint("rebalance", spec.partition_by)
+            return df.hint("rebalance", *spec.partition_by)
         if spec.sort_by:
             return df.repartitionByRange(self.buckets, F.col(spec.sort_by).asc_nulls_first()) \
                 .sortWithinPartitions(F.col(spec.sort_by).asc_nulls_first())
         return df
 
-    def insert(self, name: str, rows: DataFrame) -> None:
-        """Append rows through the explicit column list of ``name``, checked and laid out."""
+    def insert(self, name: str, rows: DataFrame, into: str | None = None) -> None:
+        """Append rows through the explicit column list of ``name``, checked and laid out.
+
+        ``into`` is the table's present name if it differs from that of its spec.
+        """
         spec = SPECS[name]
         missing = [c for c in spec.columns if c not in rows.columns]
         if missing:
@@ -186,8 +203,9 @@ class Warehouse:
         checked = enforce_not_null(typed, spec.required, name)
         ordered = self._laid_out(spec, checked)
         # insertInto binds by position: move a partition column to the end, as the table has it.
-        stored = self.spark.table(self.qualified(name)).columns
-        ordered.select(*stored).write.insertInto(self.qualified(name))
+        target = self.qualified(into or name)
+        stored = self.spark.table(target).columns
+        ordered.select(*stored).write.insertInto(target)
 
     def count(self, name: str) -> int:
         return self.table(name).count()
@@ -203,6 +221,76 @@ class Warehouse:
         self.insert("staging_songs", load_json_auto(delivery.song_docs))
         return self.row_counts(STAGING_TABLES)
 
+    def load_with_quarantine(self, log_lines: DataFrame, log_jsonpaths: DataFrame | list[str]) -> DataFrame:
+        """Append the sound lines to staging_events and the damaged ones, with a reason, to quarantined_lines.
+
+        Lines are parsed once and stored; both tables are filled from there, so they agree on every line.
+        Returns this load's damaged lines. Quarantined lines outlive a reset.
+        """
+        shared_dir(self.spark)
+        parsed = parse_with_problems(log_lines, log_jsonpaths).checkpoint()
+        for name in ("staging_events", "quarantined_lines"):
+            self.create_table(name, if_not_exists=True)
+        damaged = parsed.where("reason is not null").select(*SPECS["quarantined_lines"].columns)
+        self.insert("quarantined_lines", damaged)
+        self.insert("staging_events", parsed.where("reason is null"))
+        return damaged
+
+    def publish_plays_mart(self) -> DataFrame:
+        """Write plays_mart anew from the star, stored by year and month, and read it back."""
+        def details(name: str) -> DataFrame:
+            rows = mart.one_row_per_key(self.table(name), SPECS[name].key)
+            return F.broadcast(rows) if self.fits_in_memory(name) else rows
+
+        rows = mart.plays_mart(self.table("songplays"), *(details(n) for n in ("users", "songs", "artists")))
+        self.replace("plays_mart", rows)
+        return self.table("plays_mart")
+
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Give a table new rows, which may come from its present ones.
+
+        They are written under another name, so the old table stays until the new one is complete.
+        """
+        new = f"{name}_{uuid.uuid4().hex[:8]}"
+        self.create_table(name, called=new)
+        self.insert(name, rows, into=new)
+        self.drop_table(name)
+        self.spark.sql(f"ALTER TABLE {self.qualified(new)} RENAME TO {self.qualified(name)}")
+
+    def archive_events(self, log_lines: DataFrame, log_jsonpaths: DataFrame | list[str]) -> DataFrame:
+        """Write every event once to event_archive, stored by its own day; report each day.
+
+        An event delivered several times, equal in all columns, keeps its earliest delivery day. A day's
+        report says how many events came late and when the day was complete.
+        """
+        events = load_json_paths(log_lines, log_jsonpaths, keep=("file_path",))
+        columns = SPECS["staging_events"].columns
+        once = events.groupBy(*columns).agg(F.min(delivery_day("file_path")).alias("delivered_on"))
+        self.replace("event_archive", once.withColumn("event_day", F.to_date(epoch_ms_to_timestamp("ts"))))
+        return self.table("event_archive").groupBy("event_day").agg(
+            F.count(F.lit(1)).alias("events"), F.count_if(F.col("delivered_on") > F.col("event_day")).alias("late"),
+            F.max("delivered_on").alias("complete_on"),
+        )
+
+    def erase_users(self, chosen: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Remove users from every table; ``chosen`` picks their ids (userid) from staging_events.
+
+        The tables then hold what a refresh would write from a log without these users' lines. Returns one
+        row per table: its rows before, and how many were taken out. Tables move to fresh folders; the old
+        folders still hold the users' rows until they are deleted from storage.
+        """
+        shared_dir(self.spark)
+        before = self.row_counts().checkpoint()
+        gone = chosen(self.table("staging_events")).checkpoint()
+        self.replace("staging_events", self.table("staging_events").join(gone, "userid", "left_anti"))
+        users = gone.select(F.col("userid").alias("user_id"))
+        self.replace("users", self.table("users").join(users, "user_id", "left_anti"))
+        self.replace("songplays", self.unbucketed("songplays").join(users.select(star.user_id_text("user_id").alias("user_id")), "user_id", "left_anti"))
+        seconds = star.event_seconds(self.table("staging_events"))
+        self.replace("time", self.table("time").join(seconds, "start_time", "left_semi"))
+        after = self.row_counts().withColumnRenamed("row_count", "left")
+        return before.join(after, "table_name").select("table_name", "row_count", (F.col("row_count") - F.col("left")).alias("removed"))
+
     def next_songplay_id(self) -> int:
         """The seed for appended plays: one above the largest id already stored, else 0."""
         if not self.exists("songplays"):

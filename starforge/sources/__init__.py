@@ -6,10 +6,11 @@ from starforge.sources.json_load import (
     load_json_auto,
     load_json_paths,
     nonblank_lines,
-    parse_objects,
+    parse_fields,
+    parse_with_problems,
 )
 
 __all__ = [
     "Delivery", "coerce_numeric_fields", "load_json_auto", "load_json_paths", "nonblank_lines",
-    "parse_objects", "read_jsonpaths",
+    "parse_fields", "parse_with_problems", "read_jsonpaths",
 ]

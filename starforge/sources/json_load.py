@@ -4,99 +4,163 @@
 of the log is one object). ``load_json_auto`` fills the catalogue columns from top-level keys of
 the same name (each document is one object, possibly spread over many lines).
 
-Both parse with ``parse_json`` (VARIANT), which fails on malformed JSON instead of yielding NULL,
-decodes ``\\uXXXX`` escapes and matches keys case-sensitively. Absent keys and JSON null give
-NULL; other keys are ignored. A non-object, a malformed text or a value that does not convert
-fails the job, so a write of these rows commits nothing.
+``parse_fields`` serves both. It reads all fields of a text in one pass and reports a text that is not
+exactly one JSON object, or a value that does not convert, as a value. The loads fail on either, so a
+write of their rows commits nothing; ``parse_with_problems`` keeps both kinds of line apart instead.
+Keys match case-sensitively; absent keys and JSON null give NULL; other keys are ignored.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starforge.functions.coerce import finish, json_text, widen
+from starforge.functions.coerce import is_number, plain_number, whole_number
 from starforge.session import spread
 from starforge.sources.delivery import read_jsonpaths
 from starforge.tables import STAGING_EVENTS, STAGING_SONGS
 
 # JSON insignificant white space (RFC 8259): space, tab, line feed, carriage return.
 JSON_WHITESPACE = " \t\n\r"
+# Spark's JSON reader accepts more than the standard unless told otherwise.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The reader turns numbers with a point or an exponent into doubles. These could lose digits:
+_LONG_NUMBER = r"[0-9.]{17}|[eE][+-]?(1[5-9]|[2-9][0-9]|[0-9]{3})"
+# Any number outside a string, with what lies between it and the number before.
+_EACH_NUMBER = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?!\s*+:)"
+)
+_FIRST_KEY = re.compile(r"\$(?:\.([^.\[]+)|\['([^']+)'\])(.*)", re.DOTALL)
 
-def _trimmed(c: str) -> Column:
+
+def trimmed(c: str) -> Column:
     return F.btrim(F.col(c), F.lit(JSON_WHITESPACE))
 
 
-def nonblank_lines(lines: DataFrame, text_col: str = "line") -> DataFrame:
-    """Drop lines that are empty or Unicode white space only; add ``_text``, the trimmed line."""
-    return lines.where(~F.col(text_col).rlike(r"^(?U)\s*$")).withColumn("_text", _trimmed(text_col))
+def is_blank(c: str) -> Column:
+    """Whether a line is empty or Unicode white space only."""
+    return F.col(c).rlike(r"^(?U)\s*$")
 
 
-def parse_objects(rows: DataFrame, text_col: str = "_text", label: Column | None = None) -> DataFrame:
-    """Add ``_v``, an array whose first element is the text's JSON object; anything else fails.
+def delivery_day(file_path: str) -> Column:
+    """The day a log file was delivered, from the YYYY/MM/DD folders of its path."""
+    return F.make_date(*[F.regexp_extract(file_path, r"(\d{4})/(\d{2})/(\d{2})/", i).try_cast("int") for i in (1, 2, 3)])
 
-    ``parse_json`` stops after the first value, so each text is parsed in an array with a random
-    marker behind it: only if the text is exactly one value does the marker come second. The test of
-    the first character is kept as a filter, so it also runs when no column is read.
-    """
-    marker = uuid.uuid4().hex
-    where = label if label is not None else F.lit("")
-    is_object = F.col(text_col).startswith("{")
-    checked = rows.where(
-        F.when(is_object, F.lit(True)).otherwise(
-            F.raise_error(F.concat(F.lit("not a JSON object "), where, F.lit(": "), F.col(text_col)))
-        )
-    )
-    array = F.parse_json(F.concat(F.lit("["), F.col(text_col), F.lit(f',"{marker}"]')))
-    alone = F.variant_get(F.col("_array"), "$[1]", "string").eqNullSafe(F.lit(marker))
-    failure = F.raise_error(F.concat(F.lit("more than one JSON object "), where, F.lit(": "), F.col(text_col)))
-    return checked.withColumn("_array", array).withColumn("_v", F.when(alone, F.col("_array")).otherwise(failure))
 
+def nonblank_lines(lines: DataFrame, text_col: str = "line") -> DataFrame:
+    """Drop blank lines; add ``_text``, the trimmed line."""
+    return lines.where(~is_blank(text_col)).withColumn("_text", trimmed(text_col))
 
-def _typed(parsed: DataFrame, fields: list[tuple[str, str, T.DataType]], keep: list[str] = ()) -> DataFrame:
-    """Extract (name, path, type) fields from ``_v`` in three projections: text, converted, final.
-
-    Each step reads the previous one's columns, so a value is extracted and converted once
-    instead of once per reference inside the conversion expression.
-    """
-    texts = parsed.select(*keep, *[json_text(F.col("_v"), f"$[0]{p[1:]}").alias(n) for n, p, _ in fields])
-    wide = texts.select(*keep, *[widen(F.col(n), t, f"{n} at {p}").alias(n) for n, p, t in fields])
-    return wide.select(*keep, *[finish(F.col(n), t).alias(n) for n, _, t in fields])
 
+def _objects(text: Column, keys: list[str]) -> tuple[Column, Column]:
+    """(object, sound): a struct of the texts at ``keys``, and whether ``text`` is exactly one JSON object.
 
-def _typed_fields(parsed: DataFrame, schema: T.StructType, paths: list[str]) -> DataFrame:
-    return _typed(parsed, [(f.name, p, f.dataType) for f, p in zip(schema.fields, paths)])
+    The reader stops after the first object. A random key is therefore put before the last brace: it is
+    in the object read only if that brace closes it.
+    """
+    mark = uuid.uuid4().hex
+    schema = T.StructType([T.StructField(k, T.StringType()) for k in [*keys, mark]])
+    exact = F.when(text.rlike(_LONG_NUMBER), F.regexp_replace(text, _EACH_NUMBER, '$1"$2"')).otherwise(text)
+    marked = F.concat(F.substring(exact, F.lit(1), F.length(exact) - 1), F.lit(f',"{mark}":""}}'))
+    whole = text.startswith("{") & text.endswith("}")
+    found = F.from_json(F.when(whole, marked), schema, STRICT_JSON)
+    return found, F.col("_object")[mark].isNotNull() | text.rlike(r"^\{[ \t\n\r]*\}$")
+
+
+def parse_fields(rows: DataFrame, fields: list[tuple[str, str, T.DataType]], keep: list[str], padded: bool = False) -> DataFrame:
+    """``keep``, the (name, path, type) fields of each ``_text``, ``_malformed`` and ``_unconvertible``.
+
+    ``_malformed`` tells that the text is not exactly one JSON object; all fields are then NULL.
+    ``_unconvertible`` names the first field whose value does not convert, if any. Each step reads the
+    columns of the one before, so a text is parsed and a value converted once. With ``padded``, a
+    string may have white space around its number.
+    """
+    parts = [_FIRST_KEY.fullmatch(path) for _, path, _ in fields]
+    if not all(parts):
+        raise ValueError(f"every JSONPath must name a key first: {[p for _, p, _ in fields]}")
+    keys = [p[1] or p[2] for p in parts]
+    found, sound = _objects(F.col("_text"), list(dict.fromkeys(keys)))
+
+    def text(key: str, rest: str) -> Column:
+        value = F.col("_object")[key]
+        return F.get_json_object(value, f"${rest}") if rest else value
+
+    names = [name for name, _, _ in fields]
+    numbers = {name: dtype for name, _, dtype in fields if is_number(dtype)}
+    rest = [*keep, "_malformed", *(n for n in names if n not in numbers)]
+    objects = rows.select(*keep, "_text", found.alias("_object"))
+    texts = objects.select(*keep, (~F.coalesce(sound, F.lit(False))).alias("_malformed"), *[text(k, p[3]).alias(n) for n, k, p in zip(names, keys, parts)])
+    # One array for all numbers: the conversion is compiled once instead of once per column.
+    given = F.array(*[F.nullif(F.col(n), F.lit("")) for n in numbers]).cast("array<string>")
+    if padded:
+        given = F.transform(given, lambda text: F.trim(text))
+    plain = texts.select(*rest, given.alias("_given")).select("*", F.transform("_given", plain_number).alias("_plain"))
+    typed = plain.select(*rest, "_given", *[whole_number(F.col("_plain")[i], t).alias(n) for i, (n, t) in enumerate(numbers.items())])
+    failed = [F.when(F.col("_given")[i].isNotNull() & F.col(n).isNull(), F.lit(n)) for i, n in enumerate(numbers)]
+    return typed.select(*keep, *names, "_malformed", F.coalesce(*failed, F.lit(None).cast("string")).alias("_unconvertible"))
+
+
+def all_sound(parsed: DataFrame, names: list[str]) -> DataFrame:
+    """The columns ``names``; evaluating any of them fails on a malformed text or unconvertible value."""
+    what = F.when(F.col("_malformed"), F.lit("not exactly one JSON object")).otherwise(F.concat(F.lit("cannot convert "), "_unconvertible"))
+    failure = F.raise_error(F.concat(what, F.lit(" in "), F.coalesce("file_path", F.lit("a text"))))
+    bad = F.col("_malformed") | F.col("_unconvertible").isNotNull()
+    return parsed.select(*[F.when(bad, failure).otherwise(F.col(n)).alias(n) for n in names])
+
+
+def event_fields(log_jsonpaths: DataFrame | list[str], schema: T.StructType = STAGING_EVENTS) -> list[tuple[str, str, T.DataType]]:
+    """(column, path, type) of every staging column: column p is filled from JSONPath p."""
+    paths = (
+        log_jsonpaths if isinstance(log_jsonpaths, list)
+        else read_jsonpaths(log_jsonpaths, len(schema.fields))
+    )
+    if len(paths) != len(schema.fields):
+        raise ValueError(f"{len(paths)} JSONPaths for {len(schema.fields)} staging columns")
+    return [(f.name, p, f.dataType) for f, p in zip(schema.fields, paths)]
 
 
 def load_json_paths(
-    log_lines: DataFrame, log_jsonpaths: DataFrame | list[str], schema: T.StructType = STAGING_EVENTS
+    log_lines: DataFrame, log_jsonpaths: DataFrame | list[str], schema: T.StructType = STAGING_EVENTS,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Event log lines → staging_events rows.
+    """Event log lines → staging_events rows, preceded by the columns ``keep`` of the line (its file_path).
 
     Blank lines are skipped; every other line gives exactly one row, so re-delivered lines give
     repeated rows. Column p takes the value at JSONPath p.
     """
-    paths = (
-        log_jsonpaths if isinstance(log_jsonpaths, list)
-        else read_jsonpaths(log_jsonpaths, len(schema.fields))
-    )
-    if len(paths) != len(schema.fields):
-        raise ValueError(f"{len(paths)} JSONPaths for {len(schema.fields)} staging columns")
+    fields = event_fields(log_jsonpaths, schema)
     lines = nonblank_lines(spread(log_lines.select("file_path", "line")))
-    parsed = parse_objects(lines, label=F.col("file_path"))
-    return _typed_fields(parsed, schema, paths)
+    return all_sound(parse_fields(lines, fields, ["file_path"], padded=True), [*keep, *schema.names])
 
 
 def load_json_auto(song_docs: DataFrame, schema: T.StructType = STAGING_SONGS) -> DataFrame:
     """Catalogue documents → staging_songs rows, one per document (repeats kept); a blank one fails."""
-    docs = spread(song_docs.select("file_path", "body")).withColumn("_text", _trimmed("body"))
-    parsed = parse_objects(docs, label=F.col("file_path"))
-    paths = [f"$['{f.name}']" for f in schema.fields]
-    return _typed_fields(parsed, schema, paths)
+    docs = spread(song_docs.select("file_path", "body")).withColumn("_text", trimmed("body"))
+    fields = [(f.name, f"$['{f.name}']", f.dataType) for f in schema.fields]
+    return all_sound(parse_fields(docs, fields, ["file_path"], padded=True), schema.names)
+
+
+def parse_with_problems(log_lines: DataFrame, log_jsonpaths: DataFrame | list[str]) -> DataFrame:
+    """Every non-blank line: its identity, its staging columns, and what is wrong with it, if anything.
+
+    ``reason`` is 'malformed' for a line that is not exactly one JSON object, 'unconvertible' for one with
+    a value that its column does not take, else NULL. ``column_name`` is the first such column, and
+    ``line`` the text of a line with a problem.
+    """
+    fields = event_fields(log_jsonpaths)
+    lines = nonblank_lines(spread(log_lines.select("file_path", "line_no", "line")))
+    parsed = parse_fields(lines, fields, ["file_path", "line_no", "line"])
+    reason = F.when(F.col("_malformed"), "malformed").when(F.col("_unconvertible").isNotNull(), "unconvertible")
+    return parsed.select(
+        "file_path", "line_no", F.when(reason.isNotNull(), F.col("line")).alias("line"), reason.alias("reason"),
+        F.col("_unconvertible").alias("column_name"), *STAGING_EVENTS.names,
+    )
 
 
 # Numeric event fields shown by ``coerce_numeric_fields``: output column, JSON key, type.
@@ -114,6 +178,5 @@ NUMERIC_EVENT_FIELDS = [
 def coerce_numeric_fields(log_lines: DataFrame) -> DataFrame:
     """Per non-blank log line: its identity and the numeric fields converted to staging types."""
     lines = nonblank_lines(spread(log_lines.select("file_path", "line_no", "line")))
-    parsed = parse_objects(lines, label=F.col("file_path"))
     fields = [(name, f"$['{key}']", dtype) for name, key, dtype in NUMERIC_EVENT_FIELDS]
-    return _typed(parsed, fields, keep=["file_path", "line_no"])
+    return all_sound(parse_fields(lines, fields, ["file_path", "line_no"], padded=True), ["file_path", "line_no", *[f[0] for f in fields]])

@@ -5,8 +5,9 @@ log_text AS (
     FROM log_lines
 ),
 event_lines AS (SELECT file_path, line_no, t FROM log_text WHERE t <> ''),
-staged_events AS (
+staged_event_files AS (
     SELECT
+        file_path,
         json_extract_string(t, '$.artist') AS artist,
         json_extract_string(t, '$.auth') AS auth,
         json_extract_string(t, '$.firstName') AS firstName,
@@ -27,6 +28,7 @@ staged_events AS (
         CAST(NULLIF(json_extract_string(t, '$.userId'), '') AS INTEGER) AS userid
     FROM event_lines
 ),
+staged_events AS (SELECT * EXCLUDE (file_path) FROM staged_event_files),
 staged_songs AS (
     SELECT
         json_extract_string(body, '$.song_id') AS song_id,

@@ -1,4 +1,8 @@
-"""Declarative specs for the seven warehouse tables: schema, declared key, required columns, layout."""
+"""Declarative specs of the warehouse tables: schema, declared key, required columns, layout.
+
+Seven tables are rebuilt by every full refresh. Others are filled by jobs of their own: damaged log lines
+set aside, the archive of events by day, and the flat mart of plays.
+"""
 
 from __future__ import annotations
 
@@ -27,7 +31,7 @@ class TableSpec:
     required: tuple[str, ...] = ()
     bucket_by: str | None = None
     sort_by: str | None = None
-    partition_by: str | None = None
+    partition_by: tuple[str, ...] = ()
     replicated: bool = False
     if_not_exists: bool = False
     layout_notes: str = field(default="", compare=False)
@@ -78,6 +82,22 @@ TIME = _schema(
     ("weekday", I),
 )
 
+QUARANTINED_LINES = _schema(
+    ("file_path", S), ("line_no", I), ("line", S), ("reason", S), ("column_name", S),
+)
+
+PLAYS_MART = T.StructType([
+    *SONGPLAYS.fields,
+    *_schema(
+        ("first_name", S), ("last_name", S), ("gender", S), ("title", S), ("song_year", I),
+        ("artist_name", S), ("artist_location", S), ("year", I), ("month", I), ("weekday", I),
+    ).fields,
+])
+
+EVENT_ARCHIVE = T.StructType([
+    *STAGING_EVENTS.fields, *_schema(("delivered_on", T.DateType()), ("event_day", T.DateType())).fields,
+])
+
 SPECS: dict[str, TableSpec] = {
     "staging_events": TableSpec("staging_events", STAGING_EVENTS, if_not_exists=True),
     "staging_songs": TableSpec("staging_songs", STAGING_SONGS, if_not_exists=True),
@@ -96,7 +116,15 @@ SPECS: dict[str, TableSpec] = {
         "artists", ARTISTS, key="artist_id", required=("artist_id",), sort_by="artist_id",
         replicated=True,
     ),
-    "time": TableSpec("time", TIME, key="start_time", required=("start_time",), partition_by="year"),
+    "time": TableSpec("time", TIME, key="start_time", required=("start_time",), partition_by=("year",)),
+    "quarantined_lines": TableSpec(
+        "quarantined_lines", QUARANTINED_LINES, required=("file_path", "reason"), if_not_exists=True,
+    ),
+    "event_archive": TableSpec("event_archive", EVENT_ARCHIVE, partition_by=("event_day",)),
+    "plays_mart": TableSpec(
+        "plays_mart", PLAYS_MART, key="songplay_id", required=("songplay_id", "start_time", "user_id"),
+        partition_by=("year", "month"),
+    ),
 }
 
 STAGING_TABLES = ("staging_events", "staging_songs")

@@ -18,7 +18,7 @@ def delivery_dir(data_dir):
 @pytest.fixture(scope="module")
 def duck(delivery_dir):
     con = duckdb.connect()
-    for t in ("log_lines", "song_docs", "log_jsonpaths"):
+    for t in ("log_lines", "song_docs", "log_jsonpaths", "past_events"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{delivery_dir}/{t}.parquet'")
     return con
 
