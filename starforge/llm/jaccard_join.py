@@ -30,7 +30,7 @@ _PARTS = 64
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """(shingles, cuts): the distinct shingles of text i, sorted, are shingles[cuts[i]:cuts[i + 1]]."""
     begin, end, first = textarrays.words(data, offsets, textarrays.white_space())
-    hashes = textarrays.span_hashes(data, begin, end, textarrays.BYTE_VALUES[textarrays.lower_case()])
+    hashes = textarrays.span_hashes(data, begin, end, textarrays.lower_case())
     found, owner = textarrays.shingles(hashes, first, width)
     cuts = np.searchsorted(owner, np.arange(len(offsets)))
     for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):

@@ -22,6 +22,8 @@ from starforge.llm.stages import stored
 
 #: Width of the network, values of each half of a word's class, words in a batch, training passes.
 WIDTH, HALF, BATCH, PASSES = 32, 64, 4096, 2
+#: Bound on the number of common words, whose counts every worker holds.
+COMMON = 200_000
 
 _SIDES = (-2, -1, 1, 2)
 _SHAPES = {"words": (HALF * HALF + 1, WIDTH), "sides": (4, WIDTH), "bias": (WIDTH,), "high": (WIDTH + 1, HALF), "given": (HALF, WIDTH), "low": (WIDTH + 1, HALF)}
@@ -56,7 +58,7 @@ def first_weights() -> np.ndarray:
 def word_classes(text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(classes, cuts, hashes): text i has the words from cuts[i] to cuts[i + 1]; their classes stand apart by four of none."""
     begin, end, first = textarrays.words(text, offsets, _SEPARATORS)
-    hashes = textarrays.span_hashes(text, begin, end, textarrays.BYTE_VALUES[textarrays.lower_case()])
+    hashes = textarrays.span_hashes(text, begin, end, textarrays.lower_case())
     spaced = np.full(len(begin) + 4 * len(offsets), HALF * HALF, np.int64)
     shift = 4 * (np.repeat(np.arange(len(offsets) - 1), np.diff(first)) + 1)
     spaced[np.arange(len(begin)) + shift] = (hashes >> np.uint64(52)).astype(np.int64)
@@ -190,37 +192,47 @@ def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text"
     seen count as one that occurred once. Texts without words, null ones too, have 0 and a null mean.
     Repeated rows are scored alike; other columns are left out.
     """
-    sent = docs.sparkSession.sparkContext.broadcast((model.weights, np.log(model.totals + 1)))
+    # Words that make up this share of all words are fewer than COMMON, however large the corpus.
+    common = model.words.where(F.col("n") * COMMON > int(model.totals.sum())).select("word", "n").toPandas().sort_values("word")
+    frequent = common["word"].to_numpy(np.int64), np.log(common["n"].to_numpy(float))
+    sent = docs.sparkSession.sparkContext.broadcast((model.weights, np.log(model.totals + 1), *frequent))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, totals = sent.value
+        weights, totals, known, logs = sent.value
         network, piece = Network(weights.copy()), TaskContext.get().partitionId() << 32
         for batch in batches:
             for rows, data, offsets in textarrays.byte_slices(batch.column(1)):
                 classes, first, hashes = word_classes(data, offsets)
                 at = _positions(first)
                 found = [network.log_probabilities(classes, at[i : i + BATCH]) for i in range(0, len(at), BATCH)]
-                total = np.concatenate(([0.0], np.cumsum(np.concatenate(found) - totals[classes[at]], dtype=float))) if found else np.zeros(1)
-                words, place = np.unique(hashes, return_inverse=True)
+                words, place = np.unique(hashes.view(np.int64), return_inverse=True)
+                near = np.minimum(np.searchsorted(known, words), max(len(known) - 1, 0))
+                here = known[near] == words if len(known) else np.zeros(len(words), bool)
+                counts = np.where(here, logs[near], 0.0) if len(known) else np.zeros(len(words))
+                total = np.concatenate(([0.0], np.cumsum(np.concatenate(found) - totals[classes[at]] + counts[place], dtype=float))) if found else np.zeros(1)
+                # The counts of all other words are looked up in the table of words.
+                rare = ~here[place]
+                n_rare = np.diff(np.concatenate(([0], np.cumsum(rare)))[first])
+                words, place = words[~here], (np.cumsum(~here) - 1)[place[rare]]
                 one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-                columns = [one(batch.column(0).slice(rows.start, len(offsets) - 1)), one(pa.array(np.diff(first))), one(pa.array(np.diff(total[first]))), one(pa.array(words.view(np.int64)))]
-                yield pa.record_batch([pa.array([piece]), *columns, pa.array([place.astype(np.int32).tobytes()], pa.binary())], ["piece", "keys", "n_words", "likelihoods", "words", "places"])
+                columns = [one(batch.column(0).slice(rows.start, len(offsets) - 1)), one(pa.array(np.diff(first))), one(pa.array(n_rare)), one(pa.array(np.diff(total[first]))), one(pa.array(words))]
+                yield pa.record_batch([pa.array([piece]), *columns, pa.array([place.astype(np.int32).tobytes()], pa.binary())], ["piece", "keys", "n_words", "n_rare", "likelihoods", "words", "places"])
                 piece += 1
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
-                keys, n_words, likelihoods, places, counts = (batch[name].slice(i, 1) for name in ("keys", "n_words", "likelihoods", "places", "counts"))
-                n, place, seen = n_words.flatten(), np.frombuffer(places[0].as_py(), np.int32), counts.flatten()
+                keys, n_words, n_rare, likelihoods, places, counts = (batch[name].slice(i, 1) for name in ("keys", "n_words", "n_rare", "likelihoods", "places", "counts"))
+                n, place, seen = n_rare.flatten(), np.frombuffer(places[0].as_py(), np.int32), counts.flatten()
                 logs = np.zeros(place.max(initial=-1) + 1)
                 logs[seen.field("place").to_numpy()] = np.log(seen.field("n").to_numpy())
                 total = np.concatenate(([0.0], np.cumsum(logs[place])))[np.concatenate(([0], np.cumsum(n.to_numpy())))]
-                yield pa.record_batch([keys.flatten(), n, pa.array(likelihoods.flatten().to_numpy() + np.diff(total))], ["key", "n_words", "log_likelihood"])
+                yield pa.record_batch([keys.flatten(), n_words.flatten(), pa.array(likelihoods.flatten().to_numpy() + np.diff(total))], ["key", "n_words", "log_likelihood"])
 
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = source.schema["key"].dataType.simpleString()
     # Texts are handled in pieces, so that each word is looked up once for many of them.
-    pieces = stored(source.mapInArrow(predict, f"piece long, keys array<{kind}>, n_words array<long>, likelihoods array<double>, words array<long>, places binary"), "predicted-words")
+    pieces = stored(source.mapInArrow(predict, f"piece long, keys array<{kind}>, n_words array<long>, n_rare array<long>, likelihoods array<double>, words array<long>, places binary"), "predicted-words")
     counts = pieces.select("piece", F.posexplode("words").alias("place", "word")).join(model.words, "word").groupBy("piece").agg(F.collect_list(F.struct("place", "n")).alias("counts"))
     scored = pieces.drop("words").join(counts, "piece", "left").mapInArrow(add, f"key {kind}, n_words long, log_likelihood double")
     return scored.select(F.col("key").alias(key), "n_words", "log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")).alias("mean_log_likelihood"))

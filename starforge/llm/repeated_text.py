@@ -35,8 +35,7 @@ def fragments(text: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
     if len(text) < length:
         none = np.zeros(0, np.int64)
         return none.astype(np.uint64), none, none, none.astype(bool)
-    at = np.arange(len(text) - anchor + 1)
-    hashes, size, span = textarrays.span_hashes(text, at, at + anchor), 1, length - anchor + 1
+    hashes, size, span = textarrays.rolling_hashes(text, anchor), 1, length - anchor + 1
     least = hashes
     while size < span:
         step = min(size, span - size)

@@ -47,6 +47,9 @@ def mix(x: np.ndarray) -> np.ndarray:
 #: A random 64-bit value for each byte, the same in every process.
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
 
+#: Masks that keep the first n of eight bytes.
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+
 _powers: dict[str, np.ndarray] = {}
 
 
@@ -104,12 +107,37 @@ def words(text: np.ndarray, offsets: np.ndarray, separators: np.ndarray) -> tupl
     return begin, np.flatnonzero(ends), np.searchsorted(begin, offsets)
 
 
-def span_hashes(text: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = BYTE_VALUES) -> np.ndarray:
-    """A 64-bit hash of text[start:end] for each span; ``values`` maps each byte to its value."""
+def rolling_hashes(text: np.ndarray, size: int) -> np.ndarray:
+    """A hash of each run of ``size`` bytes, at the cost of one pass over the text.
+
+    Equal runs have equal hashes. Texts built to a pattern can give different runs the same one, so use
+    these only to bring runs together that are then compared.
+    """
     up, down = _power(len(text) + 1)
     total = np.zeros(len(text) + 1, np.uint64)
-    np.cumsum(values[text] * up[: len(text)], out=total[1:])
-    return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    np.cumsum(BYTE_VALUES[text] * up[: len(text)], out=total[1:])
+    return mix((total[size:] - total[:-size]) * down[: len(text) + 1 - size])
+
+
+def span_hashes(text: np.ndarray, starts: np.ndarray, ends: np.ndarray, alike: np.ndarray | None = None) -> np.ndarray:
+    """A 64-bit hash of text[start:end] for each span; ``alike`` maps each byte to the one it counts as.
+
+    Every eight bytes are scrambled with their place in the span before they are added up. No pattern in
+    a text can then cancel out, as it can in sums of powers.
+    """
+    if alike is not None:
+        text = alike[text]
+    padded = np.concatenate((text, np.zeros(8, np.uint8)))
+    eights = np.ndarray(len(text) + 1, "<u8", padded, strides=(1,))
+    parts = (ends - starts + 7) >> 3
+    after = np.cumsum(parts)
+    span = np.repeat(np.arange(len(starts)), parts)
+    place = np.arange(len(span)) - (after - parts)[span]
+    at = starts[span] + 8 * place
+    words = eights[at] & _FIRST_BYTES[np.minimum(ends[span] - at, 8)]
+    total = np.zeros(len(span) + 1, np.uint64)
+    np.cumsum(mix(mix(words) + place.astype(np.uint64) * _BASE), out=total[1:])
+    return mix(total[after] - total[after - parts] + (ends - starts).astype(np.uint64) * _BASE)
 
 
 def shingles(hashes: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

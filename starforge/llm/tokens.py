@@ -87,11 +87,9 @@ class Encoder:
         if not len(begin):
             return np.zeros(0, np.uint32), np.zeros(len(offsets) - 1, np.int64)
         end = np.append(begin[1:], len(text))
-        values = textarrays.BYTE_VALUES
         # Special tokens are told apart by case, so texts that may hold one keep theirs.
-        if self.lower and b"<|" not in text.tobytes():
-            values = values[textarrays.lower_case()]
-        keys, first, which = np.unique(textarrays.span_hashes(text, begin, end, values), return_index=True, return_inverse=True)
+        alike = textarrays.lower_case() if self.lower and b"<|" not in text.tobytes() else None
+        keys, first, which = np.unique(textarrays.span_hashes(text, begin, end, alike), return_index=True, return_inverse=True)
         if len(self.known) > REMEMBERED:
             self.forget()
         at = np.searchsorted(self.known, keys)

@@ -25,8 +25,7 @@ _SEPARATORS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]]
 def features(text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(feature, text) of every word, pair of neighbours and pair with one or two words between."""
     begin, end, first = textarrays.words(text, offsets, _SEPARATORS)
-    values = textarrays.BYTE_VALUES[textarrays.lower_case()]
-    word = textarrays.span_hashes(text, begin, end, values)
+    word = textarrays.span_hashes(text, begin, end, textarrays.lower_case())
     doc = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
     found, owner = [word], [doc]
     for gap in (1, 2, 3):
@@ -57,14 +56,25 @@ def fit_ftrl(rows: list[np.ndarray], labels: np.ndarray, epochs: int = 3, alpha:
     return w[:-1].astype(np.float32), float(w[-1])
 
 
-def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", most: int = MOST_LABELLED) -> tuple[np.ndarray, float]:
-    """Fit on at most ``most`` rows of ``labelled``, chosen and ordered by a hash of the key.
+def _sample(labels: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` rows of ``labels``, those with the smallest hashes of their key."""
+    rows = labels.select("*", F.pmod(F.xxhash64("key", F.lit(7)), F.lit(1 << 40)).alias("order"))
+    # Hashes spread evenly: this share holds some four times the rows needed, and only it is sorted.
+    share = (4 * most << 40) // max(rows.count(), 1)
+    return rows.where(F.col("order") < share).orderBy("order", "key", "label").limit(most)
 
-    Rows without a label are left out. The fit runs in one task on this bounded sample; only the
+
+def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", most: int = MOST_LABELLED) -> tuple[np.ndarray, float]:
+    """Fit on at most ``most`` rows of ``labels``, chosen and ordered by a hash of the key.
+
+    The rows are chosen before any text is read, so only the chosen documents' texts are moved. Rows
+    without a label or document are left out. The fit runs in one task on this bounded sample; only the
     weights that are not zero come back. Without any rows all scores are one half.
     """
-    ordered = labelled.where(F.col(label).isNotNull()).select(F.xxhash64(F.col(key), F.lit(7)).alias("order"), F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
-    sample = ordered.orderBy("order", "text").limit(most)
+    known = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull())
+    chosen = _sample(known.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")), most)
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(chosen), "key")
+    sample = texts.select("order", "text", "label").repartition(1).sortWithinPartitions("order", "text", "label")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, labels = [], []
@@ -82,7 +92,7 @@ def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str
             yield pa.record_batch([pa.array(np.append(at, -1)), pa.array(np.append(weights[at].astype(float), bias))], ["feature", "weight"])
 
     weights, bias = np.zeros(FEATURES, np.float32), 0.0
-    for feature, weight in sample.coalesce(1).mapInArrow(run, "feature long, weight double").collect():
+    for feature, weight in sample.mapInArrow(run, "feature long, weight double").collect():
         if feature < 0:
             bias = weight
         else:

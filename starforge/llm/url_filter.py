@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from starforge.llm.stages import broadcast_if_small, components
+from starforge.llm.stages import broadcast_if_small, components, stored
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _VALUE = r"""\s*=\s*["']?\s*"""
@@ -36,18 +36,31 @@ def address(url: Column) -> Column:
     return F.concat(site, page, F.when(F.size(query) > 0, F.concat(F.lit("?"), F.concat_ws("&", query))).otherwise(F.lit("")))
 
 
+def without_dots(path: Column) -> Column:
+    """A path with its ``.`` and ``..`` parts carried out."""
+    kept = F.aggregate(
+        F.split(path, "/"), F.array().cast("array<string>"),
+        lambda done, part: F.when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))).when(part == ".", done).otherwise(F.concat(done, F.array(part))),
+    )
+    return F.when(path.contains("/."), F.array_join(kept, "/")).otherwise(path)
+
+
 def alias_links(pages: DataFrame, url: str, html: str) -> DataFrame:
-    """(a, b): the address of each page and of the page that its markup names as the real one."""
+    """(a, b, target): the address of each page, and address and url of the page that its markup names as the real one."""
     here = F.col("here")
     found = pages.where(F.col(url).contains("://")).select(F.col(url).alias("here"), F.explode(F.array(*(F.regexp_extract(html, p, 1) for p in (_CANONICAL, _REFRESH)))).alias("to")).where("to != ''")
     folder = F.regexp_extract(here, r"(?s)^(.*?://[^/?#]*(?:/[^?#]*/|/)?)", 1)
+    found = found.withColumn("to", F.regexp_replace("to", "(?i)&(amp|#38|#x26);", "&"))
     there = (
         F.when(F.col("to").contains("://"), F.col("to"))
         .when(F.col("to").startswith("//"), F.concat(F.lit("http:"), "to"))
         .when(F.col("to").startswith("/"), F.concat(F.lit("http://"), host(here), "to"))
         .otherwise(F.concat(F.regexp_replace(folder, "/?$", "/"), "to"))
     )
-    return found.select(address(here).alias("a"), address(there).alias("b"))
+    whole = found.select("here", there.alias("there"))
+    site, rest = (F.regexp_extract("there", p, 1) for p in (r"(?s)^(.*?://[^/?#]*)", r"(?s)^[^?#]*(.*)$"))
+    target = F.concat(site, without_dots(path(F.col("there"))), rest)
+    return whole.select("here", target.alias("target")).select(address(here).alias("a"), address(F.col("target")).alias("b"), "target")
 
 
 def match_rules(urls: DataFrame, rules: DataFrame, url: str = "url") -> DataFrame:
@@ -72,13 +85,17 @@ def judge(pages: DataFrame, rules: DataFrame, key: str = "page_id", url: str = "
     """(key, host, path, rule, verdict) for every page, ``allow`` or ``block``.
 
     A page with a fitting rule gets that rule's verdict. Any other page is blocked if one of its
-    aliases is blocked by a rule and none is allowed by one: an explicit allow takes precedence. A
-    null url, or one without ``://``, has an empty host and path and is allowed. Repeated pages are
-    judged alike; other columns are left out.
+    aliases is blocked by a rule and none is allowed by one: an explicit allow takes precedence. Aliases
+    that ``pages`` does not hold are judged as well. A null url, or one without ``://``, has an empty host
+    and path and is allowed. Repeated pages are judged alike, an empty table gives no rows, and other
+    columns are left out.
     """
-    rows = pages.select(F.col(key).alias("key"), F.coalesce(F.col(url), F.lit("")).alias("url"))
+    given = pages.select(F.col(key).alias("key"), F.coalesce(F.col(url), F.lit("")).alias("url"), F.lit(True).alias("given"))
+    links = stored(alias_links(pages, url, html), "alias-links")
+    targets = links.select(F.lit(None).cast(pages.schema[key].dataType).alias("key"), F.col("target").alias("url"), F.lit(False).alias("given"))
+    rows = given.union(targets.distinct())
     rules_by_url = match_rules(rows, rules)
-    alias = components(alias_links(pages, url, html)).withColumnRenamed("node", "address")
+    alias = components(links.select("a", "b")).withColumnRenamed("node", "address")
     ruled = rows.join(rules_by_url, "url", "left").withColumn("address", address(F.col("url")))
     grouped = ruled.join(alias, "address", "left").withColumn("component", F.coalesce("component", "address"))
     decided = grouped.where(F.col("decision").isNotNull() & (F.col("address") != "")).groupBy("component").agg(
@@ -86,4 +103,4 @@ def judge(pages: DataFrame, rules: DataFrame, key: str = "page_id", url: str = "
     )
     verdict = F.coalesce("decision", F.when(F.col("spread"), "block"), F.lit("allow"))
     site = F.col("url")
-    return grouped.join(decided.where("spread"), "component", "left").select(F.col("key").alias(key), host(site).alias("host"), path(site).alias("path"), "rule", verdict.alias("verdict"))
+    return grouped.where("given").join(decided.where("spread"), "component", "left").select(F.col("key").alias(key), host(site).alias("host"), path(site).alias("path"), "rule", verdict.alias("verdict"))

@@ -6,9 +6,11 @@ import os
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from starforge.llm import decontaminate, masked_lm, neighbours, packing, rangecoder, repeated_text, suffixes, token_files, toxicity, url_filter, warc
+from starforge.llm import decontaminate, jaccard_join, masked_lm, neighbours, packing, rangecoder, repeated_text, suffixes, textarrays, token_files, toxicity, url_filter, warc
 from starforge.llm.suffixes import repeated_starts
+from starforge.llm.tokens import Encoder
 
 WORDS = [f"word{i}" for i in range(50)]
 
@@ -127,7 +129,7 @@ def test_damaged_block_is_refused():
 def test_toxic_words_are_learnt(spark):
     rows = [(i, prose(i, 40) + (" vileword" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
     df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = toxicity.fit(df.where("doc_id < 300"))
+    model = toxicity.fit(df, df.where("doc_id < 300").select("doc_id", "toxic"))
     scores = toxicity.score(df.where("doc_id >= 300"), model).collect()
     assert all((r.score >= 0.5) == (r.doc_id % 4 == 0) for r in scores)
 
@@ -171,8 +173,46 @@ def test_empty_tables(spark, scratch):
     none = spark.createDataFrame([], "doc_id long, text string")
     path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
     assert packing.pack(none, path).count() == 0 and repeated_text.remove_repeated(none).count() == 0
-    assert toxicity.score(none, toxicity.fit(none.selectExpr("*", "1 as toxic"))).count() == 0
+    assert toxicity.score(none, toxicity.fit(none, none.selectExpr("doc_id", "1 as toxic"))).count() == 0
     assert masked_lm.score(none, masked_lm.train(none)).count() == 0
     assert decontaminate.contamination(none, none.withColumnRenamed("doc_id", "item_id")).count() == 0
     token_files.write_tokens(none, f"{scratch}/t", path, 1)
     assert token_files.read_tokens(spark, f"{scratch}/t").count() == 0
+
+
+def opposite_words(n):
+    """Two different words, each the other with its letters swapped, whose sums of powers are equal modulo 2**64."""
+    word = "a"
+    while len(word) < n:
+        word += word.translate({97: 98, 98: 97})
+    return word, word.translate({97: 98, 98: 97})
+
+
+def test_patterned_words_are_told_apart(spark):
+    one, other = opposite_words(4096)
+    text = np.frombuffer((one + other + one).encode(), np.uint8)
+    cuts = np.arange(0, 3 * 4096 + 1, 4096)
+    a, b, c = textarrays.span_hashes(text, cuts[:-1], cuts[1:]).tolist()
+    assert a == c != b
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    ids, counts = Encoder(path).encode(text, cuts)
+    want = [Tokenizer.from_file(path).encode(x, add_special_tokens=False).ids for x in (one, other, one)]
+    assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == want
+    docs = spark.createDataFrame([(1, one), (2, other), (3, one)], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in jaccard_join.similar_groups(docs).collect()} == {1: 1, 2: 2, 3: 1}
+
+
+def test_few_labels_are_chosen_alike_at_any_size(spark):
+    labels = spark.range(1000).selectExpr("id as key", "1 as label")
+    assert toxicity._sample(labels, 2000).count() == 1000
+    assert toxicity._sample(labels, 100).count() == 100 == toxicity._sample(labels, 100).distinct().count()
+
+
+def test_links_to_blocked_pages_elsewhere(spark):
+    link = lambda to: f'<link rel="canonical" href="{to}">'
+    pages = [(1, "http://a.net/", link("http://bad.org/a")), (2, "http://b.net/x/y", link("../../x/../bad?p=1&amp;q=2")), (3, "http://b.net/z", link("/fine")), (4, "http://b.net/bad?q=2&p=1", None)]
+    rules = spark.createDataFrame([("bad.org/", "block"), ("b.net/bad", "block")], "rule string, verdict string")
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    found = url_filter.judge(df, rules)
+    assert {r.page_id: r.verdict for r in found.collect()} == {1: "block", 2: "block", 3: "allow", 4: "block"}
+    assert url_filter.judge(df.where("false"), rules).count() == 0
