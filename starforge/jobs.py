@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions import timeparts as tp
 from starforge.operators.graph import weighted_pagerank
-from starforge.plans import analytics, approx, audit, behaviour, history, ml, quality, recovery, star
+from starforge.plans import analytics, approx, audit, behaviour, history, ml, nightly, quality, recovery, star
 from starforge.plans.warehouse import Warehouse
 from starforge.sources.delivery import Delivery
 from starforge.sources import json_load
@@ -310,6 +310,15 @@ def restart_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.full_refresh(d)
 
 
+def incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The log loaded into a warehouse that has the catalogue only; what each delivery day added."""
+    d = delivery(spark, source_dir)
+    wh = Warehouse.fresh(spark, "warehouse")
+    wh.reset()
+    nightly.load_catalogue(wh, d.song_docs)
+    return nightly.incremental_refresh(wh, d)
+
+
 def table_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return refreshed_warehouse(spark, source_dir).row_counts()
 

@@ -57,10 +57,13 @@ def match_catalogue(events: DataFrame, songs: DataFrame) -> DataFrame:
     return events.join(songs, cond, "inner")
 
 
-def distinct_fact_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
-    """The distinct fact tuples before ids: one row per distinct matched play."""
+def distinct_fact_rows(events: DataFrame, songs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The distinct fact tuples before ids: one row per distinct matched play.
+
+    Here and below, event columns named in ``keep`` become part of the rows.
+    """
     ev = song_plays(events).select(
-        "song", "artist", "length", "ts", "userid", "level", "sessionid", "location", "userAgent",
+        "song", "artist", "length", "ts", "userid", "level", "sessionid", "location", "userAgent", *keep,
     )
     cat = songs.select("title", "artist_name", "duration", "song_id", "artist_id")
     joined = match_catalogue(ev, cat)
@@ -73,6 +76,7 @@ def distinct_fact_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
         F.col("sessionid").alias("session_id"),
         "location",
         F.col("userAgent").alias("user_agent"),
+        *keep,
     ).distinct()
 
 
@@ -81,7 +85,7 @@ def build_songplays(events: DataFrame, songs: DataFrame, seed: int | Column = 0)
     return surrogate_key(distinct_fact_rows(events, songs), "songplay_id", seed)
 
 
-def build_users(events: DataFrame) -> DataFrame:
+def build_users(events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """users: distinct (user_id, first_name, last_name, gender, level) over events with a user."""
     return with_user(events).select(
         F.col("userid").alias("user_id"),
@@ -89,6 +93,7 @@ def build_users(events: DataFrame) -> DataFrame:
         F.col("lastName").alias("last_name"),
         "gender",
         "level",
+        *keep,
     ).distinct()
 
 
@@ -113,14 +118,14 @@ def build_artists(songs: DataFrame) -> DataFrame:
     return artist_columns(songs).distinct()
 
 
-def event_seconds(events: DataFrame) -> DataFrame:
+def event_seconds(events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Distinct event seconds over all events (any page, with or without a user)."""
-    return events.select(epoch_ms_to_timestamp("ts").alias("start_time")).distinct()
+    return events.select(epoch_ms_to_timestamp("ts").alias("start_time"), *keep).distinct()
 
 
-def build_time(events: DataFrame) -> DataFrame:
+def build_time(events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """time: one row per distinct event second with its calendar fields."""
-    return event_seconds(events).select("start_time", *calendar_fields("start_time"))
+    return event_seconds(events, keep).select("start_time", *calendar_fields("start_time"), *keep)
 
 
 def build_star(events: DataFrame, songs: DataFrame) -> dict[str, DataFrame]:

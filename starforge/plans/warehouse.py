@@ -114,8 +114,8 @@ class Warehouse:
         return part
 
     def reset(self) -> None:
-        """Drop all seven tables, then create them empty."""
-        for name in ALL_TABLES:
+        """Drop all seven tables and the record of nightly loads, then create the seven empty."""
+        for name in (*ALL_TABLES, "delivery_loads"):
             self.drop_table(name)
         for name in ALL_TABLES:
             self.create_table(name)
@@ -134,10 +134,11 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         """Read a table by name, columns in declared order (partitioning moves ``year`` last)."""
-        rows = self.spark.table(self.qualified(name)).select(*SPECS[name].columns)
-        if self.exists(name + STREAMED):
-            rows = rows.union(self.spark.table(self.qualified(name + STREAMED)))
-        return rows
+        return self._and_streamed(name, self.spark.table(self.qualified(name)).select(*SPECS[name].columns))
+
+    def _and_streamed(self, name: str, rows: DataFrame) -> DataFrame:
+        streamed = name + STREAMED
+        return rows.union(self.spark.table(self.qualified(streamed))) if self.exists(streamed) else rows
 
     def unbucketed(self, name: str) -> DataFrame:
         """The rows of a filled table read from its files, without regard to their buckets.
@@ -147,7 +148,7 @@ class Warehouse:
         """
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}")
         where = details.where("col_name = 'Location'").first()["data_type"]
-        return self.spark.read.schema(SPECS[name].schema).parquet(where)
+        return self._and_streamed(name, self.spark.read.schema(SPECS[name].schema).parquet(where))
 
     def stored_bytes(self, name: str) -> int:
         """Size of a table's files, from catalog statistics computed without scanning rows."""

@@ -1,7 +1,7 @@
 """Declarative specs of the warehouse tables: schema, declared key, required columns, layout.
 
 Seven tables are rebuilt by every full refresh. Others are filled by jobs of their own: damaged log lines
-set aside, the archive of events by day, and the flat mart of plays.
+set aside, the record of nightly loads, the archive of events by day, and the flat mart of plays.
 """
 
 from __future__ import annotations
@@ -98,6 +98,10 @@ EVENT_ARCHIVE = T.StructType([
     *STAGING_EVENTS.fields, *_schema(("delivered_on", T.DateType()), ("event_day", T.DateType())).fields,
 ])
 
+DELIVERY_LOADS = _schema(
+    ("load_id", S), ("delivery_day", T.DateType()), ("staged_before", L), ("events", L), ("state", S),
+)
+
 SPECS: dict[str, TableSpec] = {
     "staging_events": TableSpec("staging_events", STAGING_EVENTS, if_not_exists=True),
     "staging_songs": TableSpec("staging_songs", STAGING_SONGS, if_not_exists=True),
@@ -120,6 +124,7 @@ SPECS: dict[str, TableSpec] = {
     "quarantined_lines": TableSpec(
         "quarantined_lines", QUARANTINED_LINES, required=("file_path", "reason"), if_not_exists=True,
     ),
+    "delivery_loads": TableSpec("delivery_loads", DELIVERY_LOADS, required=("load_id", "state"), if_not_exists=True),
     "event_archive": TableSpec("event_archive", EVENT_ARCHIVE, partition_by=("event_day",)),
     "plays_mart": TableSpec(
         "plays_mart", PLAYS_MART, key="songplay_id", required=("songplay_id", "start_time", "user_id"),
