@@ -14,14 +14,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from starforge.llm import textarrays
 from starforge.llm.stages import broadcast_if_small, by_tile, components, stored
 from starforge.llm.tokens import binary_column
 
-#: Buckets that count shingles over all documents, fewest bits of a set's bitmap, and documents in a tile.
-BUCKETS, BITS, TILE = 1 << 20, 1024, 512
+#: Buckets that count shingles over all documents, and fewest bits of a set's bitmap.
+BUCKETS, BITS = 1 << 20, 1024
+#: Documents, and shingles of all of them, above which a tile is cut into blocks.
+TILE, TILE_SHINGLES = 512, 1 << 22
 #: Rarest shingles that the first round tries.
 FIRST_ROUND = 3
 _PARTS = 64
@@ -40,6 +42,12 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.
     return found[new], np.concatenate(([0], np.cumsum(new)))[cuts]
 
 
+def fingerprints(shingles: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each set of shingles."""
+    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(textarrays.mix(shingles))))
+    return textarrays.mix(total[cuts[1:]] - total[cuts[:-1]] + np.diff(cuts).astype(np.uint64)).view(np.int64)
+
+
 def _profile(width: int):
     """For each document its set's size and fingerprint, and for each task its shingles' bucket counts."""
 
@@ -49,9 +57,7 @@ def _profile(width: int):
             for rows, data, offsets in textarrays.byte_slices(batch.column(1)):
                 found, cuts = shingle_sets(data, offsets, width)
                 counts += np.bincount((found & np.uint64(BUCKETS - 1)).astype(np.int64), minlength=BUCKETS)
-                total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(textarrays.mix(found))))
-                sizes = np.diff(cuts)
-                prints = textarrays.mix(total[cuts[1:]] - total[cuts[:-1]] + sizes.astype(np.uint64)).view(np.int64)
+                sizes, prints = np.diff(cuts), fingerprints(found, cuts)
                 n = len(sizes)
                 yield pa.record_batch([batch.column(0).slice(rows.start, n), pa.array(sizes), pa.array(prints), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], ["key", "size", "print", "part", "counts"])
         if counts.any():
@@ -192,14 +198,76 @@ def _links(width: int, percent: int):
     return lambda batches: map(tile, by_tile(batches))
 
 
-def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, n_shingles, component_id) for every document.
+def tile_links(sets: list[np.ndarray], copies: np.ndarray, blocks: np.ndarray, percent: int) -> np.ndarray:
+    """For each set how many sets of other blocks are similar to it, each counted with its ``copies``."""
+    sizes, links = np.fromiter(map(len, sets), np.int64, len(sets)), np.zeros(len(sets), np.int64)
+    shingles = np.concatenate(sets)
+    values, numbers = np.unique(shingles, return_inverse=True)
+    cuts, inside = np.concatenate(([0], np.cumsum(sizes))), np.zeros(len(values), bool)
+    for i, others in partners(sizes, bitmaps(shingles, sizes), blocks, percent):
+        if len(others):
+            own = numbers[cuts[i] : cuts[i + 1]]
+            inside[own] = True
+            ends = np.cumsum(sizes[others])
+            at = np.arange(ends[-1]) + np.repeat(cuts[others] - ends + sizes[others], sizes[others])
+            shared = np.add.reduceat(inside[numbers[at]], ends - sizes[others], dtype=np.int64)
+            inside[own] = False
+            others = others[100 * shared >= percent * (sizes[i] + sizes[others] - shared)]
+            links[i] += copies[others].sum()
+            links[others] += copies[i]
+    return links
+
+
+def _count_links(width: int, percent: int):
+    """(print, links) for the documents of each tile; those of one block meet in a tile of their own."""
+
+    def tile(table: pa.Table) -> pa.RecordBatch:
+        sets, prints = [], []
+        for _, data, offsets in textarrays.byte_slices(table["text"]):
+            found, cuts = shingle_sets(data, offsets, width)
+            sets += [found[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+            prints.append(fingerprints(found, cuts))
+        # A key may have other texts too, or the same one again.
+        known, block = table["print"].to_numpy(), table["block"].to_numpy()
+        right = np.flatnonzero(np.concatenate(prints) == known)
+        rows = right[np.unique(known[right], return_index=True)[1]]
+        blocks = np.where(block[rows] < 0, -1 - np.arange(len(rows)), block[rows])
+        links = tile_links([sets[i] for i in rows], table["copies"].to_numpy()[rows], blocks, percent)
+        return pa.record_batch([pa.array(known[rows]), pa.array(links)], ["print", "links"])
+
+    return lambda batches: map(tile, by_tile(batches))
+
+
+def _blocks(n: Column, shingles: Column) -> Column:
+    """Into how many blocks a tile with so many documents and shingles is cut, at most one a document."""
+    return F.ceil(F.least(n, F.greatest(n / TILE, shingles / TILE_SHINGLES)))
+
+
+def _links_by_text(source: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
+    """(print, copies, links) of the texts in ``members`` (group, print, key, size, copies) that share a group.
+
+    Linked texts are in one group, so only those are compared, every pair once: block by block.
+    """
+    groups = members.groupBy("group").agg(F.count("*").alias("n"), F.sum("size").alias("total")).where("n > 1")
+    blocks = _blocks(F.col("n"), F.col("total"))
+    own = members.join(groups.select("group", blocks.alias("blocks")), "group").withColumn("own", F.pmod(F.xxhash64("print"), F.col("blocks")))
+    place = lambda other: F.struct(F.xxhash64("group", F.least("own", other), F.greatest("own", other)).alias("tile"), F.when(other == F.col("own"), -1).otherwise(F.col("own")).alias("block"))
+    asked = own.select("key", "print", "copies", F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), place).alias("places"))
+    asked = stored(asked, "group-members")
+    texts = source.join(broadcast_if_small(asked, 200), "key").select(F.inline("places"), "print", "copies", "text")
+    found = texts.repartition("tile").sortWithinPartitions("tile").mapInArrow(_count_links(width, percent), "print long, links long")
+    return found.groupBy("print").agg(F.sum("links").alias("links"))
+
+
+def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text", count_links: bool = False) -> DataFrame:
+    """(key, n_shingles, component_id) for every document, with ``count_links`` also n_links.
 
     A document's set is its distinct runs of ``width`` words, words being what white space separates,
     with A to Z lower-cased; a text with fewer words is one run. Documents are linked if their sets'
     intersection is at least ``percent`` hundredths of their union; ``component_id`` is the smallest
     key that links lead to. Null texts and those without words have no shingles and no links. Rows
-    with one key count as one document for links. Other columns are left out. Sets are told apart by
+    with one key count as one document for links. ``n_links`` is the number of other rows whose text is
+    similar enough, copies included. Other columns are left out. Sets are told apart by
     64-bit hashes.
     """
     session = docs.sparkSession
@@ -217,14 +285,14 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: str
     for most in (FIRST_ROUND, 1 << 30):
         groups = components(links).select(F.col("node").alias("print"), F.col("component").alias("group"))
         known = rare.join(groups, "print", "left").withColumn("group", F.coalesce("group", "print"))
-        members = known.select("print", "group", F.explode(F.slice("shingles", 1, most)).alias("tile"))
-        tiles = members.groupBy("tile").agg(F.count("*").alias("n"), F.sum(F.xxhash64("print").cast("decimal(20,0)")).alias("who"), F.min("group").alias("low"), F.max("group").alias("high"))
-        tiles = stored(tiles.where("low != high").groupBy("n", "who").agg(F.min("tile").alias("tile")).select("tile", "n"), "tiles")
+        members = known.select("print", "group", "size", F.explode(F.slice("shingles", 1, most)).alias("tile"))
+        tiles = members.groupBy("tile").agg(F.count("*").alias("n"), F.sum(F.xxhash64("print").cast("decimal(20,0)")).alias("who"), F.min("group").alias("low"), F.max("group").alias("high"), F.sum("size").alias("total"))
+        tiles = stored(tiles.where("low != high").groupBy("n", "who", "total").agg(F.min("tile").alias("tile")).select("tile", "n", "total"), "tiles")
         # A tile above the limit is cut into blocks, and each pair of blocks forms a tile of its own.
-        blocks = F.ceil(F.col("n") / TILE)
+        blocks = _blocks(F.col("n"), F.col("total"))
         own = F.pmod(F.xxhash64("print", F.lit(5)), blocks)
         pairs = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: F.xxhash64("tile", F.least(own, other), F.greatest(own, other)))
-        placed = members.join(broadcast_if_small(tiles, 24), "tile").select("print", F.explode(F.when(blocks > 1, pairs).otherwise(F.array("tile"))).alias("tile"))
+        placed = members.join(broadcast_if_small(tiles, 32), "tile").select("print", F.explode(F.when(blocks > 1, pairs).otherwise(F.array("tile"))).alias("tile"))
         bits = placed.join(known.select("print", "group", "size", "bits"), "print").select("tile", "print", "group", "size", "bits")
         possible = bits.repartition("tile").sortWithinPartitions("tile").mapInArrow(_screen(percent), "tile long, print long")
         asked = possible.groupBy("print").agg(F.collect_list("tile").alias("tiles"))
@@ -236,4 +304,13 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: str
     groups = components(links).select(F.col("node").alias("print"), F.col("component").alias("group"))
     joined = sets.join(groups, "print", "left").withColumn("group", F.when(F.col("size") > 0, F.coalesce("group", "print")))
     least = joined.where("group is not null").groupBy("group").agg(F.min("key").alias("least"))
-    return joined.join(least, "group", "left").select(F.col("key").alias(key), F.col("size").alias("n_shingles"), F.coalesce("least", "key").alias("component_id"))
+    joined = joined.join(least, "group", "left")
+    columns = [F.col("key").alias(key), F.col("size").alias("n_shingles"), F.coalesce("least", "key").alias("component_id")]
+    if count_links:
+        members = joined.where("group is not null").groupBy("group", "print").agg(F.min("key").alias("key"), F.first("size").alias("size"), F.count("*").alias("copies"))
+        members = stored(members, "distinct-texts")
+        links = _links_by_text(source, members, width, percent)
+        own = members.where("copies > 1").select("print", (F.col("copies") - 1).alias("links"))
+        joined = joined.join(links.union(own).groupBy("print").agg(F.sum("links").alias("links")), "print", "left")
+        columns.append(F.when(F.col("size") > 0, F.coalesce("links", F.lit(0))).otherwise(0).cast("long").alias("n_links"))
+    return joined.select(*columns)

@@ -64,8 +64,8 @@ def find_benchmark_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Group documents that share 85 percent of their four-word shingles."""
-    return jaccard_join.similar_groups(table(spark, folder, "documents"), width=4, percent=85)
+    """Group documents that share 85 percent of their four-word shingles, and count each one's links."""
+    return jaccard_join.similar_groups(table(spark, folder, "documents"), width=4, percent=85, count_links=True)
 
 
 def cut_repeated_text(spark: SparkSession, folder: str) -> DataFrame:

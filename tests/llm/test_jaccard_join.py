@@ -5,6 +5,7 @@ import re
 import numpy as np
 import pytest
 
+from starforge.llm import jaccard_join
 from starforge.llm.jaccard_join import bitmaps, link_tile, partners, similar_groups
 
 
@@ -23,26 +24,32 @@ def expected(rows, width, percent):
             for b, y in sets:
                 if x and y and 100 * len(x & y) >= percent * len(x | y) and least[a] < least[b]:
                     least[b], changed = least[a], True
-    return {(key, len(s), least[key]) for key, s in sets}
+    links = {key: -1 if s else 0 for key, s in sets}
+    for a, x in sets:
+        links[a] += sum(bool(x and y) and 100 * len(x & y) >= percent * len(x | y) for _, y in sets)
+    return {(key, len(s), least[key], links[key]) for key, s in sets}
 
 
-def test_groups_match_all_pairs(spark):
+@pytest.mark.parametrize(("tile", "most"), [(512, 1 << 22), (2, 1 << 22), (512, 300)])
+def test_groups_match_all_pairs(spark, monkeypatch, tile, most):
+    monkeypatch.setattr(jaccard_join, "TILE", tile)
+    monkeypatch.setattr(jaccard_join, "TILE_SHINGLES", most)
     rng = np.random.default_rng(3)
     vocabulary = np.array([f"w{i}" for i in range(400)])
     rows = []
     for key in range(40):
         words = list(rng.choice(vocabulary, rng.integers(1, 300)))
-        for copy in range(rng.integers(1, 4)):
+        for copy in range(rng.integers(1, 6)):
             changed = [w if rng.random() > 0.01 * copy else "new" for w in words]
             rows.append((100 * key + copy, " ".join(changed)))
     rows += [(9001, None), (9002, ""), (9003, " \t\n"), (9004, "One two"), (9005, "one TWO"), (9006, "one two three")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as n_shingles", "'x' as group", "2 as size")
     for width, percent in ((4, 85), (5, 80)):
-        assert {tuple(r) for r in similar_groups(docs, width, percent).collect()} == expected(rows, width, percent)
+        assert {tuple(r) for r in similar_groups(docs, width, percent, count_links=True).collect()} == expected(rows, width, percent)
 
 
 def test_empty_table(spark):
-    assert similar_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+    assert similar_groups(spark.createDataFrame([], "doc_id long, text string"), count_links=True).collect() == []
 
 
 @pytest.mark.parametrize("size", [5, 500, 520, 1100])
