@@ -6,6 +6,7 @@ another page has too is written once as a response; the others become revisits t
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import zlib
@@ -96,6 +97,15 @@ def _parse(raw: bytes | memoryview) -> tuple[dict[str, str], int, int] | None:
     return headers, end + 4, end + 8 + int(headers["content-length"])
 
 
+def _has_digest(content: bytes, digest: str | None) -> bool:
+    """Whether ``content`` has the labelled digest, in hex or base 32; none, or one of another kind, passes."""
+    kind, _, value = (digest or "").partition(":")
+    if kind.lower() not in ("md5", "sha1", "sha256"):
+        return True
+    found = hashlib.new(kind.lower(), content)
+    return value.lower() == found.hexdigest() or value.upper().rstrip("=") == base64.b32encode(found.digest()).decode().rstrip("=")
+
+
 def _record(data: memoryview, at: int) -> tuple[dict, int] | None:
     """(record, next position) if a whole record that passes its checks starts at ``at``."""
     if data[at : at + 3] == _GZIP:
@@ -121,14 +131,20 @@ def _record(data: memoryview, at: int) -> tuple[dict, int] | None:
     headers, start, end = parsed
     if len(raw) < end or raw[end - 4 : end] != b"\r\n\r\n":
         return None
-    http, _, payload = raw[start : end - 4].partition(b"\r\n\r\n")
-    kind, digest = headers.get("warc-type"), headers.get("warc-payload-digest", "").removeprefix("sha256:") or None
+    block = raw[start : end - 4]
+    if not _has_digest(block, headers.get("warc-block-digest")):
+        return None
+    is_http = headers.get("content-type", "").lower().startswith("application/http")
+    http, _, payload = block.partition(b"\r\n\r\n") if is_http else (b"", b"", block)
+    kind, digest = headers.get("warc-type"), headers.get("warc-payload-digest")
     length: int | None = len(payload)
     if kind == "revisit":
         told = re.search(rb"(?i)\r\ncontent-length: *(\d+)", http)
         payload, length = None, int(told[1]) if told else None
-    elif headers.get("warc-payload-digest", "").startswith("sha256:") and hashlib.sha256(payload).hexdigest() != digest:
+    elif not re.search(rb"(?i)\r\ntransfer-encoding:", http) and not _has_digest(payload, digest):
+        # Of a body sent in chunks, writers digest either the chunks or what they hold.
         return None
+    digest = digest.removeprefix("sha256:") if digest else None
     bare = lambda name: headers[name].strip("<>") if name in headers else None
     row = {"record_id": bare("warc-record-id"), "record_type": kind, "target_uri": headers.get("warc-target-uri"), "refers_to": bare("warc-refers-to"), "payload_bytes": length, "payload_digest": digest, "payload": payload}
     return row, after

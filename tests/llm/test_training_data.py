@@ -1,5 +1,6 @@
 """Training-data operators on small rows, against brute force and round trips. All texts are made up."""
 
+import base64
 import hashlib
 import os
 
@@ -216,3 +217,17 @@ def test_links_to_blocked_pages_elsewhere(spark):
     found = url_filter.judge(df, rules)
     assert {r.page_id: r.verdict for r in found.collect()} == {1: "block", 2: "block", 3: "allow", 4: "block"}
     assert url_filter.judge(df.where("false"), rules).count() == 0
+
+
+def test_records_of_other_writers():
+    """Plain records with blank lines in the block and SHA-1 digests, one of them wrong on purpose."""
+    block = b"first\r\n\r\nsecond"
+    right = base64.b32encode(hashlib.sha1(block).digest()).decode()
+
+    def record(name, header, kind="text/plain", block=block):
+        return f"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <{name}>\r\nContent-Type: {kind}\r\n{header}\r\nContent-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+
+    archive = record("a", f"WARC-Payload-Digest: sha1:{right}") + record("b", f"WARC-Block-Digest: sha1:{right[::-1]}")
+    archive += record("c", f"WARC-Block-Digest: sha1:{hashlib.sha1(block).hexdigest()}") + record("d", "WARC-Payload-Digest: other:1", "application/http; msgtype=response")
+    got = [(r.get("record_id"), r.get("payload"), r.get("problem")) for r in warc.salvage(archive)]
+    assert got == [("a", block, None), (None, None, "no sound record"), ("c", block, None), ("d", b"second", None)]
