@@ -14,7 +14,8 @@ hold thousands of artists). Instead, with x(b) = score(b)/W(b) and X(g) = sum of
 
 so each iteration is two aggregations over the (group, item) membership, linear in its size.
 Group and item keys may be skewed; aggregations combine map-side and AQE splits skewed joins.
-Scores are checkpointed each iteration to keep the lineage short.
+Scores are stored as files each iteration, which keeps the lineage short. A checkpoint would keep the
+planner's estimate of their size too, and that multiplies with every join, up to numbers of gigabytes.
 """
 
 from __future__ import annotations
@@ -22,9 +23,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge.session import fresh_dir
+
 DAMPING = 0.85
 
 
+def _stored(scores: DataFrame) -> DataFrame:
+    """The same rows, written under the shared folder and read back."""
+    where = fresh_dir(scores.sparkSession, "scores")
+    scores.write.parquet(where)
+    return scores.sparkSession.read.schema(scores.schema).parquet(where)
+
+
 def weighted_pagerank(
     membership: DataFrame,
     group_cols: list[str],
@@ -63,7 +73,7 @@ def weighted_pagerank(
         dangling = scores.where(F.col("_w") == 0).agg(F.coalesce(F.sum("score"), F.lit(0.0))).scalar()
         group_mass = members.join(x, item_col).groupBy(*group_cols).agg(F.sum("_x").alias("_X"))
         inflow = members.join(group_mass, group_cols).groupBy(item_col).agg(F.sum("_X").alias("_in"))
-        updated = (
+        updated = _stored(
             scores.join(inflow, item_col, "left").join(x, item_col)
             .select(
                 item_col, "_w", "_m",
@@ -73,7 +83,6 @@ def weighted_pagerank(
                 ).alias("score"),
                 F.col("score").alias("_old"),
             )
-            .checkpoint()
         )
         change = updated.agg(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0]
         scores = updated.drop("_old")

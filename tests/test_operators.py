@@ -69,6 +69,12 @@ def _brute_pagerank(groups, d=0.85):
     return dict(zip(nodes, s))
 
 
+def test_ranking_keeps_size_estimates_small(spark):
+    df = spark.createDataFrame([(g, a) for g in range(6) for a in (f"A{g}", f"A{g + 1}")], "session_id int, artist_id string")
+    scores = weighted_pagerank(df, ["session_id"], "artist_id")
+    assert scores._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**6
+
+
 def test_weighted_pagerank_matches_brute_force(spark):
     rnd = random.Random(3)
     artists = [f"A{i}" for i in range(12)]
