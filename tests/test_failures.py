@@ -5,9 +5,11 @@ import uuid
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from golden import EVENT_LINES, JSONPATHS, SONG_DOCS, write_delivery
 from starforge import jobs
+from starforge.functions.coerce import plain_number, whole_number
 from starforge.plans import quality
 from starforge.plans.warehouse import Warehouse
 from starforge.sources.delivery import Delivery
@@ -181,6 +183,20 @@ def test_streamed_rows_join_batch_rows(spark, scratch):
     assert wh.count("staging_events") == 0
 
 
+def test_filters_do_not_parse_lines_again(spark):
+    events = load_json_paths(_lines(spark, EVENT_LINES), _paths(spark))
+    plays = events.where("page = 'NextSong' and song is not null and length > 0")
+    assert plays._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+
+
+def test_exponents_convert_exactly(spark):
+    given = ["1.540919166796E12", "-2.9E0", "0E999", "0E19", "999999999999999999E0", "1E18", "1.2345678901234567891E3", "15E-1"]
+    want = [1540919166796, -2, 0, 0, 999999999999999999, None, 1234, 1]
+    plain = spark.createDataFrame(list(enumerate(given)), "i int, t string").select("i", plain_number(F.col("t")).alias("p"))
+    rows = plain.select("i", whole_number(F.col("p"), T.DecimalType(18, 0)).alias("n")).sort("i").collect()
+    assert [r.n for r in rows] == want
+
+
 def test_table_that_breaks_a_rule_is_reported(spark, scratch):
     anon = '{"page":"NextSong","userId":"","song":"Alpha","artist":"Ann Trio","length":200,"ts":1541289600000}'
     song = '{"song_id":"S1","artist_id":"A1","title":"Alpha","artist_name":"Ann Trio","duration":200}'
