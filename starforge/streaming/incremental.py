@@ -31,25 +31,25 @@ from starforge.plans.warehouse import Warehouse
 from starforge.sources.json_load import load_json_paths
 from starforge.tables import SPECS
 
-# Default number of files per micro-batch; bounds each batch's size whatever the backlog.
-FILES_PER_TRIGGER = 64
+# Default size of a micro-batch, in bytes of its files. A count of files would cut a backlog of many small
+# ones into many batches, each of which reads the star table again.
+BYTES_PER_TRIGGER = 4 * 1024**3
 DEFAULT_LATENESS = "3 days"
 
 
-def log_file_stream(spark: SparkSession, log_root: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
-    """New log files under ``log_root`` as a stream of (file_path, line)."""
-    raw = (
-        spark.readStream.format("text")
-        .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .load(log_root)
-    )
+def log_file_stream(spark: SparkSession, log_root: str, files_per_trigger: int | None = None) -> DataFrame:
+    """New log files under ``log_root`` as a stream of (file_path, line).
+
+    A micro-batch takes ``files_per_trigger`` files, or ``BYTES_PER_TRIGGER`` of them if that is not given.
+    """
+    limit = ("maxBytesPerTrigger", BYTES_PER_TRIGGER) if files_per_trigger is None else ("maxFilesPerTrigger", files_per_trigger)
+    raw = spark.readStream.format("text").option("recursiveFileLookup", "true").option(*limit).load(log_root)
     return raw.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))
 
 
 def stream_staging_events(
     wh: Warehouse, log_root: str, jsonpaths: list[str], checkpoint: str, available_now: bool = True,
-    files_per_trigger: int = FILES_PER_TRIGGER,
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Append every arriving log line to staging_events, exactly once per file."""
     if not wh.exists("staging_events"):
@@ -89,7 +89,8 @@ def new_rows_writer(wh: Warehouse, table: str, songs: DataFrame | None = None) -
         # A batch runs in its own session; read and write through it, with a fresh file listing.
         bw = wh.using(batch.sparkSession)
         bw.refresh(table)
-        rows = build(batch)
+        # The rows are read for their times, then to be laid out and written; the log is parsed once.
+        rows = build(batch).persist()
         columns = [c for c in SPECS[table].columns if c != "songplay_id"]
         existing = bw.table(table).select(*columns)
         if "start_time" in columns:
@@ -98,13 +99,14 @@ def new_rows_writer(wh: Warehouse, table: str, songs: DataFrame | None = None) -
         if table == "songplays":
             fresh = surrogate_key(fresh, "songplay_id", seed=bw.next_songplay_id())
         bw.insert(table, fresh)
+        rows.unpersist()
 
     return write
 
 
 def stream_new_rows(
     wh: Warehouse, table: str, log_root: str, jsonpaths: list[str], checkpoint: str,
-    songs: DataFrame | None = None, available_now: bool = True, files_per_trigger: int = FILES_PER_TRIGGER,
+    songs: DataFrame | None = None, available_now: bool = True, files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Maintain ``table`` (songplays, users or time) from arriving events; no row is added twice."""
     if not wh.exists(table):

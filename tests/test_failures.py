@@ -1,5 +1,6 @@
 """Failure and lifecycle cases of the loads and the warehouse jobs (records made up for the tests)."""
 
+import os
 import re
 import uuid
 
@@ -14,7 +15,7 @@ from starforge.plans import quality
 from starforge.plans.warehouse import Warehouse
 from starforge.sources.delivery import Delivery
 from starforge.sources.json_load import load_json_auto, load_json_paths
-from starforge.streaming.incremental import stream_staging_events
+from starforge.streaming.incremental import stream_new_rows, stream_staging_events
 
 
 def _wh(spark, scratch):
@@ -197,6 +198,21 @@ def test_exponents_convert_exactly(spark):
     assert [r.n for r in rows] == want
 
 
+def test_many_small_files_are_one_batch(spark, scratch):
+    # Events made up for the test.
+    lines = [(f"{i}.json", f'{{"userId":"{i}","level":"free","ts":{i}}}') for i in range(70)]
+    os.makedirs(f"{scratch}/log")
+    for name, line in lines:
+        with open(f"{scratch}/log/{name}", "w") as f:
+            f.write(line)
+    wh = _wh(spark, scratch)
+    query = stream_new_rows(wh, "users", f"{scratch}/log", JSONPATHS, f"{scratch}/progress")
+    query.awaitTermination()
+    assert [p.batchId for p in query.recentProgress if p.numInputRows] == [0]
+    wh.refresh("users")
+    assert wh.count("users") == 70
+
+
 def test_table_that_breaks_a_rule_is_reported(spark, scratch):
     anon = '{"page":"NextSong","userId":"","song":"Alpha","artist":"Ann Trio","length":200,"ts":1541289600000}'
     song = '{"song_id":"S1","artist_id":"A1","title":"Alpha","artist_name":"Ann Trio","duration":200}'
