@@ -70,8 +70,8 @@ def _brute_pagerank(groups, d=0.85):
 
 
 def test_ranking_keeps_size_estimates_small(spark):
-    df = spark.createDataFrame([(g, a) for g in range(6) for a in (f"A{g}", f"A{g + 1}")], "session_id int, artist_id string")
-    scores = weighted_pagerank(df, ["session_id"], "artist_id")
+    df = spark.createDataFrame([(g, f"A{(g + i) % 7}") for g in range(6) for i in (0, 1, 3)], "session_id int, artist_id string")
+    scores = weighted_pagerank(df, ["session_id"], "artist_id", precision=1e-2)
     assert scores._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**6
 
 
