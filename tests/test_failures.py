@@ -14,7 +14,7 @@ from starforge.functions.coerce import plain_number, whole_number
 from starforge.plans import quality
 from starforge.plans.warehouse import Warehouse
 from starforge.sources.delivery import Delivery
-from starforge.sources.json_load import load_json_auto, load_json_paths
+from starforge.sources.json_load import load_json_auto, load_json_paths, parse_with_problems
 from starforge.streaming.incremental import stream_new_rows, stream_staging_events
 
 
@@ -190,6 +190,17 @@ def test_filters_do_not_parse_lines_again(spark):
     assert plays._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
 
 
+def test_each_line_is_checked_once(spark):
+    events = load_json_paths(_lines(spark, EVENT_LINES), _paths(spark))
+    assert events._jdf.queryExecution().optimizedPlan().toString().count("raise_error(") == 1
+
+
+def test_damaged_lines_give_no_values(spark):
+    damaged = ['{"ts":1}{"ts":2}', '{"ts":1},{"ts":2}', '{"ts":1}],[{"ts":2}', '{"ts":1} }']
+    rows = parse_with_problems(_lines(spark, [*damaged, '{"ts":3}', "{}"]), _paths(spark)).sort("line_no").collect()
+    assert [(r.reason, r.ts) for r in rows] == [("malformed", None)] * 4 + [(None, 3), (None, None)]
+
+
 def test_exponents_convert_exactly(spark):
     given = ["1.540919166796E12", "-2.9E0", "0E999", "0E19", "999999999999999999E0", "1E18", "1.2345678901234567891E3", "15E-1"]
     want = [1540919166796, -2, 0, 0, 999999999999999999, None, 1234, 1]
