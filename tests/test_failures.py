@@ -209,6 +209,23 @@ def test_exponents_convert_exactly(spark):
     assert [r.n for r in rows] == want
 
 
+def test_numbers_of_any_length_keep_their_whole_part(spark):
+    shapes = [(whole, fraction) for whole in (1, 3, 4, 5, 13, 14, 17) for fraction in (1, 3, 12, 13, 17, 30)]
+    texts = [f"{'7' * w}.{'9' * f}" for w, f in shapes]
+    lines = [f'{{"page":"Home","ts":{i},"length":{t},"registration":{t}E0}}' for i, t in enumerate(texts)]
+    rows = load_json_paths(_lines(spark, lines), _paths(spark)).sort("ts").collect()
+    want = [int("7" * w) for w, _ in shapes]
+    assert [r.length for r in rows] == want and [r.registration for r in rows] == want
+
+
+def test_unusual_spellings_of_numbers_convert_or_fail(spark):
+    given = ['"5"', '" 5 "', "5.0", "5E0", '""', '"+5"', '"05"', '"5."', "5.5", '"  "', "2147483648"]
+    lines = [f'{{"ts":{i},"sessionId":{g}}}' for i, g in enumerate(given)]
+    rows = parse_with_problems(_lines(spark, lines), _paths(spark)).sort("line_no").collect()
+    assert [r.sessionid for r in rows] == [5, None, 5, 5, *[None] * 7]
+    assert [r.reason is None for r in rows] == [True, False, True, True, True, *[False] * 6]
+
+
 def test_many_small_files_are_one_batch(spark, scratch):
     # Events made up for the test.
     lines = [(f"{i}.json", f'{{"userId":"{i}","level":"free","ts":{i}}}') for i in range(70)]
