@@ -25,6 +25,9 @@ _CONTEXTS = 1 << 18
 _GAIN = 16  # by how much a coded id raises its order-0 count
 _TOP, _LEAST = np.uint64(1 << 48), np.uint64((1 << 40) - 1)
 _WORD = np.uint64(16)
+# By trust in a guess (0 to 7) if it was wrong, then if it was right: the trust after it, and whether the guess stays.
+_TRUST = np.array([0, 0, 1, 1, 2, 2, 3, 3, 1, 2, 3, 4, 5, 6, 7, 7], np.int8)
+_KEPT = np.arange(16) % 8 > 1
 
 
 class BadBlock(ValueError):
@@ -97,11 +100,13 @@ class _Model:
             self.recent = []
             self._count()
         for k in range(2):
-            slots, levels, right = self.slots[k], self.levels[k], self.guesses[k] == ids
-            self.hits[k] += np.bincount(levels, right, 8).astype(np.int64)
-            self.tries[k] += np.bincount(levels, minlength=8)
-            self.guess[k][slots] = np.where(~right & (levels > 1), self.guesses[k], ids)
-            self.trust[k][slots] = np.where(right, np.minimum(levels + 1, 7), levels >> 1)
+            slots, guesses = self.slots[k], self.guesses[k]
+            case = self.levels[k] + ((guesses == ids) << 3)
+            wrong, right = np.bincount(case, minlength=16).reshape(2, 8)
+            self.hits[k] += right
+            self.tries[k] += wrong + right
+            self.guess[k][slots] = np.where(_KEPT.take(case), guesses, ids)
+            self.trust[k][slots] = _TRUST.take(case)
         self.slots = [ids & (_CONTEXTS - 1), (self.last * 0x2F0B4C47 + ids * 0x9E3779B1 >> 7) & (_CONTEXTS - 1)]
         self.last = ids
         self._predict()
@@ -114,11 +119,12 @@ def encode_block(ids: np.ndarray, alphabet: int) -> bytes:
     lanes = -(-len(ids) // LANE_IDS)
     table = np.zeros((lanes, LANE_IDS), np.int64)
     table.ravel()[: len(ids)] = ids
+    steps = np.ascontiguousarray(table.T)
     low, size = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
     out, used = np.zeros((lanes, 3 * LANE_IDS + 8), np.uint16), np.zeros(lanes, np.int64)
     model = _Model(alphabet, lanes) if lanes else None
     for step in range(LANE_IDS if lanes else 0):
-        column = table[:, step]
+        column = steps[step]
         start, width = model.interval(column)
         unit = size >> np.uint64(30)
         low = low + unit * start.astype(np.uint64)
@@ -174,7 +180,7 @@ def decode_block(data: bytes | memoryview) -> tuple[np.ndarray, int]:
         code = (code << _WORD) | words[at]
         at += 1
     low, size = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
-    model, table = _Model(alphabet, lanes), np.empty((lanes, LANE_IDS), np.uint32)
+    model, table = _Model(alphabet, lanes), np.empty((LANE_IDS, lanes), np.uint32)
     for step in range(LANE_IDS):
         unit = size >> np.uint64(30)
         ids = model.find(np.minimum((code - low) // unit, np.uint64(_WHOLE - 1)).astype(np.int64))
@@ -187,8 +193,8 @@ def decode_block(data: bytes | memoryview) -> tuple[np.ndarray, int]:
             at[lane] += 1
             lane, _ = _settled(low, size, lane)
         model.learn(ids)
-        table[:, step] = ids
-    return table.ravel()[:count], end
+        table[step] = ids
+    return table.T.ravel()[:count], end
 
 
 def decode_all(data: bytes | memoryview) -> Iterator[np.ndarray]:
