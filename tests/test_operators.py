@@ -12,6 +12,7 @@ from starforge.functions.timeparts import calendar_fields, epoch_ms_to_timestamp
 from starforge.operators.graph import weighted_pagerank
 from starforge.operators.keys import surrogate_key
 from starforge.plans import approx, star
+from starforge.session import spread
 
 
 def test_surrogate_key_is_dense_unique_and_partition_independent(spark):
@@ -158,3 +159,16 @@ def test_stored_times_are_found_outside_utc(spark):
         assert _in_time_range(times, times).count() == 1
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_rows_of_a_large_row_group_are_spread_over_all_cores(spark, scratch):
+    spark.range(0, 20_000, 1, 1).select("id", F.sha2(F.col("id").cast("string"), 256).alias("line")).write.parquet(f"{scratch}/one")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        scan = spark.read.parquet(f"{scratch}/one")
+        cores = spark.sparkContext.defaultParallelism
+        assert scan.rdd.getNumPartitions() >= cores
+        shares = [r["count"] for r in spread(scan).groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(shares) == 20_000 and len(shares) >= cores and max(shares) * cores < 1.5 * 20_000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
